@@ -35,8 +35,8 @@ from playlog.streaming import refresh as SR
 # --- shared inputs -----------------------------------------------------------------------------
 
 def current_raw(spark: SparkSession, folder: str) -> DataFrame:
-    """Each copy's newest delivery from stored raw lines and landed files."""
-    return ST.merge_raw_store(TB.raw_lines(spark, folder), TB.landing_files(spark, folder))
+    """Each copy's newest delivery from stored raw lines and landed files (for cleaning)."""
+    return ST.current_lines(TB.raw_lines(spark, folder), TB.landing_files(spark, folder))
 
 
 def stored_raw(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +136,7 @@ def redelivery_diffs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def removed_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    return C.removed_duplicates(current_raw(spark, folder))
+    return C.removed_duplicates(ST.merge_raw_store(TB.raw_lines(spark, folder), TB.landing_files(spark, folder)))
 
 
 # --- cleaning -------------------------------------------------------------------------------------

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from playlog.functions import scalars as S
 from playlog.operators.dimension import small_side
-from playlog.operators.ordered import drop_repeats, running, whole
+from playlog.operators.ordered import running, whole
 from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, LINE_FIELDS
 
 REASON_UNKNOWN_TEAM = "unknown team"
@@ -43,9 +43,25 @@ def drop_banners(raw: DataFrame) -> DataFrame:
     return raw.where(~S.is_banner("a"))
 
 
+def repeat_flag(raw: DataFrame) -> DataFrame:
+    """Mark lines equal in a..event (nulls equal) to an earlier line of the same copy.
+
+    Rows are sorted by their fields within the copy, so equal lines are
+    adjacent and a line repeats when it equals its predecessor.  The window is
+    partitioned by the copy key alone, so it shares the copy-key shuffle with
+    every later step.  Exact copies of one line (same seq) count as repeats.
+    """
+    w = Window.partitionBy(*COPY_KEY).orderBy(*LINE_FIELDS, "seq")
+    same = F.lit(True)
+    for name in LINE_FIELDS:
+        same = same & F.col(name).eqNullSafe(F.lag(name).over(w))
+    first = F.row_number().over(w) == 1
+    return raw.withColumn("_repeat", ~first & same)
+
+
 def dedup_rows(raw: DataFrame) -> DataFrame:
     """Remove lines equal in a..event to an earlier line of the same copy."""
-    return drop_repeats(raw, COPY_KEY, LINE_FIELDS, ["seq"])
+    return repeat_flag(raw).where(~F.col("_repeat")).drop("_repeat")
 
 
 def carried_period():
@@ -84,8 +100,8 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
 
 def prepared_lines(raw: DataFrame) -> DataFrame:
     """Banner-free, deduplicated lines with period, header names and carried score."""
-    keyed = raw.select(*COPY_KEY, "seq", *LINE_FIELDS).repartition(*COPY_KEY)
-    return annotate_lines(dedup_rows(drop_banners(keyed)))
+    lines = raw.select(*COPY_KEY, "seq", *LINE_FIELDS)
+    return annotate_lines(dedup_rows(drop_banners(lines)))
 
 
 def annotate_plays(raw: DataFrame, franchises: DataFrame) -> DataFrame:
@@ -142,8 +158,7 @@ def fill_score(raw: DataFrame, franchises: DataFrame) -> DataFrame:
 def removed_duplicates(raw: DataFrame) -> DataFrame:
     """Per copy, the lines the first-occurrence rule removes, and how many of them are plays."""
     lines = drop_banners(raw.select(*COPY_KEY, "seq", *LINE_FIELDS))
-    w = Window.partitionBy(*COPY_KEY, *LINE_FIELDS).orderBy("seq")
-    repeats = lines.withColumn("_rank", F.row_number().over(w)).where("_rank > 1")
+    repeats = repeat_flag(lines).where(F.col("_repeat"))
     return (repeats.groupBy(*COPY_KEY)
             .agg(F.count(F.lit(1)).alias("removed"),
                  F.count(F.when(~F.coalesce(F.col("a") == "Time", F.lit(False)), 1)).alias("play_lines")))

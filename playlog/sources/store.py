@@ -62,9 +62,37 @@ def newest_delivery(deliveries: DataFrame) -> DataFrame:
             .dropDuplicates([*COPY_KEY, "seq"]))
 
 
+def newest_of_sources(*sources: DataFrame) -> DataFrame:
+    """Per copy, the newest delivery among several sources (an earlier source wins a tie).
+
+    Both choices are windows over the copy key alone, so the union is shuffled
+    once, on the copy key, and later windows over the same key (repeats,
+    fills, reports) reuse that partitioning.  Exact repeated lines may remain;
+    the cleaning step removes them with the other repeats.
+    """
+    tagged = None
+    for rank, lines in enumerate(sources):
+        part = lines.select(*DELIVERY_COLUMNS).withColumn("_source", F.lit(rank))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    w = Window.partitionBy(*COPY_KEY)
+    newest = (tagged.withColumn("_newest", F.max("landed_at").over(w))
+              .where(F.col("landed_at") == F.col("_newest")))
+    return (newest.withColumn("_first_source", F.min("_source").over(w))
+            .where(F.col("_source") == F.col("_first_source"))
+            .drop("_newest", "_source", "_first_source"))
+
+
+def current_lines(raw_lines: DataFrame, landing_files: DataFrame | None) -> DataFrame:
+    """Lines of each copy's newest delivery, possibly with exact repeats, for cleaning."""
+    stored = raw_lines.select(*DELIVERY_COLUMNS)
+    if landing_files is None:
+        return newest_of_sources(stored)
+    return newest_of_sources(landed_deliveries(landing_files), stored)
+
+
 def merge_raw_store(raw_lines: DataFrame, landing_files: DataFrame | None) -> DataFrame:
-    """The current raw lines of every copy from stored lines and landed files."""
-    return newest_delivery(all_deliveries(raw_lines, landing_files)).select(*DELIVERY_COLUMNS)
+    """The current raw lines of every copy from stored lines and landed files, each line once."""
+    return current_lines(raw_lines, landing_files).dropDuplicates([*COPY_KEY, "seq"])
 
 
 class RawStore:
