@@ -22,6 +22,7 @@ from playlog.plans import pipeline as PL
 from playlog.plans import players as PP
 from playlog.plans import ratings as RT
 from playlog.plans import reports as R
+from playlog.plans import similarity as SIM
 from playlog.schemas import COPY_KEY, LINE_FIELDS
 from playlog.session import job_folder
 from playlog.sources import landing as landed
@@ -338,6 +339,10 @@ def win_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return G.win_streaks(finals(spark, folder))
 
 
+def nearest_games(spark: SparkSession, folder: str) -> DataFrame:
+    return SIM.nearest_games(R.quarter_margins(cleaned(spark, folder)))
+
+
 def massey_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return RT.massey_ratings(G.game_pairs(finals(spark, folder), TB.franchises(spark, folder)))
 
