@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -68,3 +68,29 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 def job_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/playlog/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage with a single computation of ``df`` (an RDD checkpoint
+    computes it twice), and the files live on shared storage, so they survive a
+    lost executor.
+    """
+    spark = df.sparkSession
+    path = job_folder(spark, f"stage-{name}")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def spread_for_python(df: DataFrame, key: str) -> DataFrame:
+    """Hash-spread ``df`` over all cores when its scan yields fewer splits than cores.
+
+    Python work (page parsing) runs one task per input split; a store written
+    as a few large files would otherwise use only a few cores.  A large input
+    has far more splits than cores and is left as it is, so nothing is shuffled.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, key)

@@ -8,6 +8,7 @@ parsed in parallel on the executors in Arrow batches.
 
 from __future__ import annotations
 
+import re
 from html.parser import HTMLParser
 
 LEAD_CHANGE_CLASS = "bbr-play-leadchange"
@@ -114,10 +115,49 @@ class _TableReader(HTMLParser):
         self._row = None
 
 
+# Constructs whose content is not parsed as tags: an opening one left open before
+# the table's start tag could hide that tag from the parser.
+_HIDING = (("<!--", "-->"), ("<![", "]>"), ("<script", "</script"), ("<style", "</style"),
+           ("<textarea", "</textarea"), ("<title", "</title"))
+_ANY_TABLE = re.compile(r"<table\b[^>]*>", re.IGNORECASE)
+_FEED_CHUNK = 1 << 16
+
+
+def _start_tag(table_id: str) -> re.Pattern:
+    return re.compile(r"<(?i:table)\b[^>]*\b(?i:id)\s*=\s*[\"']?" + re.escape(table_id) + r"(?=[\"'\s/>])")
+
+
+def _table_start(html: str, table_id: str) -> int:
+    """Where parsing can start without changing what it finds: the table's start tag, or 0.
+
+    The parser would skip everything before the first start tag of the table, so
+    starting there gives the same rows, provided nothing before it is an open
+    comment, script or similar, an unfinished tag, or a table whose id is written
+    with character references.
+    """
+    found = _start_tag(table_id).search(html)
+    if found is None:
+        return 0
+    prefix = html[:found.start()].lower()
+    if prefix.rfind("<") > prefix.rfind(">"):
+        return 0
+    for opener, closer in _HIDING:
+        at = prefix.rfind(opener)
+        if at >= 0 and prefix.find(closer, at + len(opener)) < 0:
+            return 0
+    if any("&" in tag.group(0) for tag in _ANY_TABLE.finditer(prefix)):
+        return 0
+    return found.start()
+
+
 def read_table(html: str, table_id: str) -> _TableReader:
+    """Parse ``html`` from the table's start tag, stopping once the table has closed."""
     reader = _TableReader(table_id)
     if html and table_id in html:
-        reader.feed(html)
+        at = _table_start(html, table_id)
+        while at < len(html) and not reader.done:
+            reader.feed(html[at:at + _FEED_CHUNK])
+            at += _FEED_CHUNK
         reader.close()
     return reader
 

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from playlog.functions import scalars as S
 from playlog.schemas import DEFAULT_ARCHIVE_BASE, LINE_FIELDS
+from playlog.session import spread_for_python
 from playlog.sources import html_tables
 
 PAGE_KEY = ["season", "team", "url"]
@@ -68,8 +69,9 @@ def extract_page_rows(pages: DataFrame) -> DataFrame:
     row per table row, with state 'rows'.
     """
     fetched = pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull())
-    return fetched.select("page_id", "season", "team", "url", "fetched_at", "html").mapInPandas(
-        _extract_batches, _EXTRACTED)
+    fetched = spread_for_python(fetched.select("page_id", "season", "team", "url", "fetched_at", "html"),
+                                "page_id")
+    return fetched.mapInPandas(_extract_batches, _EXTRACTED)
 
 
 def page_states(pages: DataFrame, extracted: DataFrame) -> DataFrame:
@@ -133,7 +135,8 @@ def schedule_links(schedule_pages: DataFrame, base: str = DEFAULT_ARCHIVE_BASE)
     with another status or no body gives none.  Repeated links stay.
     """
     fetched = schedule_pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull())
-    anchors = fetched.select("page_id", "season", "team", "html").mapInPandas(_anchor_batches, _ANCHORS)
+    anchors = spread_for_python(fetched.select("page_id", "season", "team", "html"), "page_id").mapInPandas(
+        _anchor_batches, _ANCHORS)
     links = anchors.where(F.col("href").startswith("/boxscores/") & F.col("href").endswith(".html")
                           & ~F.col("blank"))
     w = Window.partitionBy("page_id").orderBy("anchor_no")

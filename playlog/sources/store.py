@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from playlog.operators.dimension import small_side
 from playlog.schemas import COPY_KEY, DELIVERED_LINE_SCHEMA, LINE_FIELDS
+from playlog.session import stage
 from playlog.sources import landing as landed
 from playlog.sources.sinks import write_partitioned
 
@@ -116,13 +118,18 @@ class RawStore:
     def upsert(self, deliveries: DataFrame) -> DataFrame:
         """Merge ``deliveries`` in and return the touched (season, team) pairs.
 
-        Only the team-seasons that the deliveries touch are read and
-        rewritten.  The merged rows are checkpointed to shared storage before
-        the overwrite, so the write never reads the files it replaces.
+        Only the team-seasons that the deliveries touch are read (the pairs are
+        broadcast after a size check, so the store's partitions are pruned at
+        run time) and rewritten.  The merged rows are staged on shared storage
+        before the overwrite, so the write never reads the files it replaces.
+        A new store is written straight away.
         """
         incoming = deliveries.select(*DELIVERY_COLUMNS)
-        touched = incoming.select("season", "team").distinct().checkpoint()
-        current = self.read().join(touched, ["season", "team"], "left_semi")
-        merged = newest_delivery(combine_deliveries(incoming, current)).checkpoint()
+        if not self.exists():
+            write_partitioned(newest_delivery(incoming), self.path, order=["seq"])
+            return self.read().select("season", "team").distinct()
+        pairs = small_side(incoming.select("season", "team").distinct())
+        current = self.read().join(pairs, ["season", "team"], "left_semi")
+        merged = stage(newest_delivery(combine_deliveries(incoming, current)), "raw-merge")
         write_partitioned(merged, self.path, order=["seq"])
-        return touched
+        return merged.select("season", "team").distinct()

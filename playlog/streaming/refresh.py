@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.operators.dimension import small_side
 from playlog.plans import games as G
 from playlog.plans import pipeline as PL
 from playlog.sources import landing as landed
@@ -48,11 +49,10 @@ class StoreRefresher:
         self.refresh(ST.stored_deliveries(raw_lines))
 
     def refresh(self, deliveries: DataFrame) -> None:
-        touched = self.raw.upsert(deliveries)
-        current = self.raw.read().join(F.broadcast(touched), ["season", "team"], "left_semi")
+        touched = small_side(self.raw.upsert(deliveries))
+        current = self.raw.read().join(touched, ["season", "team"], "left_semi")
         PL.store_clean(current, self.franchises, self.root)
-        clean = PL.read_clean(self.spark, self.root).join(F.broadcast(touched), ["season", "team"],
-                                                          "left_semi")
+        clean = PL.read_clean(self.spark, self.root).join(touched, ["season", "team"], "left_semi")
         if self.reports:
             PL.export_reports(self.spark, clean, self.franchises, f"{self.root}/reports", touched)
         if self.standings:
