@@ -270,6 +270,10 @@ def period_gains(spark: SparkSession, folder: str) -> DataFrame:
     return G.period_gains(cleaned(spark, folder))
 
 
+def quarter_scoring_splits(spark: SparkSession, folder: str) -> DataFrame:
+    return G.quarter_scoring_splits(cleaned(spark, folder))
+
+
 def lead_change_counts(spark: SparkSession, folder: str) -> DataFrame:
     return G.lead_change_counts(cleaned(spark, folder))
 
@@ -357,6 +361,10 @@ def player_points(spark: SparkSession, folder: str) -> DataFrame:
     return PP.player_points(cleaned(spark, folder))
 
 
+def player_game_logs(spark: SparkSession, folder: str) -> DataFrame:
+    return PP.player_game_logs(cleaned(spark, folder))
+
+
 def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     return PP.top_scorers(PP.player_points(cleaned(spark, folder)))
 

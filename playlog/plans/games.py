@@ -105,6 +105,29 @@ def period_gains(clean: DataFrame) -> DataFrame:
             .select(*COPY_KEY, "period", "start_margin", "end_margin", "gain"))
 
 
+def quarter_scoring_splits(clean: DataFrame) -> DataFrame:
+    """Points for and against per period and tracked team-season.
+
+    Per copy and period, points are the scores of the period's last play (by
+    seq) minus those of the previous period's last play (0-0 before period 1);
+    they are then summed and averaged over the copies that reached the period.
+    """
+    ends = clean.groupBy(*COPY_KEY, "period").agg(
+        F.max_by(F.struct("team_score", "opponent_score"), "seq").alias("_end"))
+    w = Window.partitionBy(*COPY_KEY).orderBy("period")
+    per_copy = ends.select(
+        *COPY_KEY, "period",
+        (F.col("_end.team_score") - F.coalesce(F.lag("_end.team_score").over(w), F.lit(0))).alias("pf"),
+        (F.col("_end.opponent_score") - F.coalesce(F.lag("_end.opponent_score").over(w), F.lit(0)))
+        .alias("pa"))
+    return per_copy.groupBy("season", "team", "period").agg(
+        F.count(F.lit(1)).alias("games"),
+        F.sum("pf").cast("bigint").alias("points_for"),
+        F.sum("pa").cast("bigint").alias("points_against"),
+        F.avg("pf").alias("avg_for"),
+        F.avg("pa").alias("avg_against"))
+
+
 def lead_change_counts(clean: DataFrame) -> DataFrame:
     return clean.groupBy(*COPY_KEY).agg(
         F.count(F.when(F.col("event") == "Lead change", 1)).alias("lead_changes"),

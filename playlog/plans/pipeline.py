@@ -95,23 +95,39 @@ def report_frames(clean: DataFrame, franchises: DataFrame) -> dict[str, DataFram
     }
 
 
+def write_reports(clean: DataFrame, franchises: DataFrame, out: str) -> list[tuple[str, DataFrame]]:
+    """Write the six reports of ``clean`` as CSV per season and team; returns (name, frame) pairs.
+
+    ``clean`` is shuffled on the copy key once and kept (memory, then disk) for
+    the six writes: every report window is partitioned by the copy key, so
+    each report then needs only the shuffle of its own write.  Each file holds
+    whole copies sorted by pos, so reading a file back gives the rows in order.
+    """
+    shared = clean.repartition(*COPY_KEY).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        frames = list(report_frames(shared, franchises).items())
+        for name, frame in frames:
+            order = ["pos"] if "pos" in frame.columns else []
+            write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv")
+    finally:
+        shared.unpersist()
+    return frames
+
+
 def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame, out: str,
                    pairs: DataFrame | None = None) -> DataFrame:
     """Write the six reports of ``clean`` as CSV per season and team.
 
     ``pairs`` limits the export to some (season, team) pairs; only those
-    team-seasons are replaced.  Each file holds whole copies sorted by pos, so
-    reading a file back gives the rows in order.  Returns (report, season,
-    team, row_count) for what was written.
+    team-seasons are replaced.  Returns (report, season, team, row_count) for
+    what was written, counted from the files.
     """
     if pairs is not None:
         pairs = small_side(pairs.select("season", "team").distinct())
         clean = clean.join(pairs, ["season", "team"], "left_semi")
     counts = []
-    for name, frame in report_frames(clean, franchises).items():
-        order = ["pos"] if "pos" in frame.columns else []
+    for name, frame in write_reports(clean, franchises, out):
         path = f"{out}/{name}"
-        write_partitioned(frame, path, game_col="id", order=order, fmt="csv")
         written = (spark.read.option("header", True).schema(_csv_schema(frame)).csv(path)
                    .groupBy("season", "team").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), "season", "team", "row_count"))
@@ -151,5 +167,5 @@ def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFr
     current = ST.RawStore(spark, f"{root}/raw").read()
     store_clean(current, franchises, root)
     clean = read_clean(spark, root)
-    export_reports(spark, clean, franchises, f"{root}/reports")
+    write_reports(clean, franchises, f"{root}/reports")
     return R.margin_series(clean)

@@ -373,6 +373,22 @@ SELECT season, team, game_id, period,
   end_margin - coalesce(lag(end_margin) OVER (PARTITION BY season, team, game_id ORDER BY period), 0) AS gain
 FROM ends"""
 
+QUARTER_SCORING_SPLITS_SQL = _with(_CLEAN, """
+ends AS (
+  SELECT season, team, game_id, period,
+         arg_max(team_score, seq) AS ts, arg_max(opponent_score, seq) AS os
+  FROM plays GROUP BY season, team, game_id, period
+),
+per_copy AS (
+  SELECT season, team, period,
+    ts - coalesce(lag(ts) OVER (PARTITION BY season, team, game_id ORDER BY period), 0) AS pf,
+    os - coalesce(lag(os) OVER (PARTITION BY season, team, game_id ORDER BY period), 0) AS pa
+  FROM ends
+)""") + """
+SELECT season, team, period, count(*) AS games, CAST(sum(pf) AS BIGINT) AS points_for,
+  CAST(sum(pa) AS BIGINT) AS points_against, avg(pf) AS avg_for, avg(pa) AS avg_against
+FROM per_copy GROUP BY season, team, period"""
+
 LEAD_CHANGE_COUNTS_SQL = _with(_CLEAN) + """
 SELECT season, team, game_id, count(*) FILTER (event = 'Lead change') AS lead_changes,
        count(*) FILTER (event = 'Tie') AS ties
@@ -555,6 +571,32 @@ PLAYER_POINTS_SQL = _with(_CLEAN, _SHOTS) + """
 SELECT season, team_name, player, CAST(sum(points) AS BIGINT) AS points, count(*) AS made
 FROM shots GROUP BY ALL"""
 
+PLAYER_GAME_LOGS_SQL = _with(_CLEAN, """
+counted AS (
+  SELECT p.* FROM plays p
+  JOIN (SELECT DISTINCT season, team, game_id FROM plays
+        QUALIFY row_number() OVER (PARTITION BY season, game_id ORDER BY team) = 1) c
+  USING (season, team, game_id)
+),
+sides AS (
+  SELECT season, game_id, away_text AS text, away_name AS team_name FROM counted
+  UNION ALL SELECT season, game_id, home_text, home_name FROM counted
+),
+attempts AS (
+  SELECT season, game_id, team_name,
+    CASE WHEN strpos(text, ' makes ') > 0 THEN split_part(text, ' makes ', 1)
+         ELSE split_part(text, ' misses ', 1) END AS player,
+    strpos(text, ' makes ') > 0 AS made,
+    CASE WHEN strpos(text, ' makes ') = 0 THEN 0
+         WHEN substr(text, strpos(text, ' makes ') + 7) LIKE '3-pt%' THEN 3
+         WHEN substr(text, strpos(text, ' makes ') + 7) LIKE '2-pt%' THEN 2
+         WHEN substr(text, strpos(text, ' makes ') + 7) LIKE 'free throw%' THEN 1 ELSE 0 END AS points
+  FROM sides WHERE strpos(text, ' makes ') > 0 OR strpos(text, ' misses ') > 0
+)""") + """
+SELECT season, game_id, team_name, player, CAST(sum(points) AS BIGINT) AS points,
+  count(*) FILTER (made) AS made, count(*) FILTER (NOT made) AS missed
+FROM attempts GROUP BY ALL"""
+
 TOP_SCORERS_SQL = _with(_CLEAN, _SHOTS) + """
 SELECT season, CAST(rank_no AS INTEGER) AS rank_no, player, points FROM (
   SELECT season, player, CAST(sum(points) AS BIGINT) AS points,
@@ -686,6 +728,7 @@ def statements() -> dict[str, str]:
         "overtime_games": OVERTIME_GAMES_SQL,
         "home_away_splits": HOME_AWAY_SPLITS_SQL,
         "period_gains": PERIOD_GAINS_SQL,
+        "quarter_scoring_splits": QUARTER_SCORING_SPLITS_SQL,
         "lead_change_counts": LEAD_CHANGE_COUNTS_SQL,
         "largest_leads": LARGEST_LEADS_SQL,
         "comeback_wins": COMEBACK_WINS_SQL,
@@ -702,6 +745,7 @@ def statements() -> dict[str, str]:
         "win_streaks": WIN_STREAKS_SQL,
         "play_type_counts": PLAY_TYPE_COUNTS_SQL,
         "player_points": PLAYER_POINTS_SQL,
+        "player_game_logs": PLAYER_GAME_LOGS_SQL,
         "top_scorers": TOP_SCORERS_SQL,
         "assist_pairs": ASSIST_PAIRS_SQL,
         "stored_game_catalog": STORED_GAME_CATALOG_SQL,
