@@ -27,7 +27,7 @@ from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import write_partitioned, write_table
+from playlog.sources.sinks import run_writes, write_partitioned, write_table
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("season", T.StringType()), T.StructField("team", T.StringType()),
@@ -78,8 +78,9 @@ def store_clean(raw: DataFrame, franchises: DataFrame, root: str) -> None:
     """
     annotated = C.annotate_plays(raw, franchises).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"])
-        write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean")
+        annotated.count()
+        run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"]),
+                    lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean")])
     finally:
         annotated.unpersist()
 
@@ -105,10 +106,14 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str) -> list[tup
     """
     shared = clean.repartition(*COPY_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        shared.count()
         frames = list(report_frames(shared, franchises).items())
-        for name, frame in frames:
+
+        def writer(name: str, frame: DataFrame):
             order = ["pos"] if "pos" in frame.columns else []
-            write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv")
+            return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv")
+
+        run_writes([writer(name, frame) for name, frame in frames])
     finally:
         shared.unpersist()
     return frames
@@ -156,12 +161,13 @@ def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFr
     """
     extracted = P.extract_page_rows(game_pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page")
-        write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file")
+        extracted.count()
         deliveries = ST.combine_deliveries(ST.landed_deliveries(landing_files),
                                            ST.stored_deliveries(raw_lines),
                                            P.ingested_lines(extracted))
-        ST.RawStore(spark, f"{root}/raw").upsert(deliveries)
+        run_writes([lambda: write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page"),
+                    lambda: write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file"),
+                    lambda: ST.RawStore(spark, f"{root}/raw").upsert(deliveries)])
     finally:
         extracted.unpersist()
     current = ST.RawStore(spark, f"{root}/raw").read()

@@ -9,7 +9,8 @@ one file, sorted, so reading a file back gives them in order.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,3 +49,21 @@ def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
 def write_table(df: DataFrame, path: str) -> None:
     """Write a small side table (rejects, summaries) as one overwrite."""
     df.write.mode("overwrite").parquet(path)
+
+
+def run_writes(writes: Sequence[Callable[[], None]]) -> None:
+    """Run independent writes as concurrent Spark jobs and wait for all of them.
+
+    Jobs submitted from separate threads are scheduled side by side, so the
+    cluster's cores are shared among the writes instead of idling while one
+    small stage finishes.  The first failure is raised after every write has
+    ended.
+    """
+    if len(writes) <= 1:
+        for write in writes:
+            write()
+        return
+    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+        futures = [pool.submit(write) for write in writes]
+    for future in futures:
+        future.result()
