@@ -133,7 +133,7 @@ def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame,
     counts = []
     for name, frame in write_reports(clean, franchises, out):
         path = f"{out}/{name}"
-        written = (spark.read.option("header", True).schema(_csv_schema(frame)).csv(path)
+        written = (spark.read.option("header", True).schema(csv_schema(frame)).csv(path)
                    .groupBy("season", "team").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), "season", "team", "row_count"))
         if pairs is not None:
@@ -145,7 +145,8 @@ def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame,
     return result
 
 
-def _csv_schema(frame: DataFrame) -> T.StructType:
+def csv_schema(frame: DataFrame) -> T.StructType:
+    """The schema of a report as read back from its CSV files (partition columns last)."""
     body = [f for f in frame.schema.fields if f.name not in ("season", "team")]
     return T.StructType(body + [T.StructField("season", T.StringType()),
                                 T.StructField("team", T.StringType())])
