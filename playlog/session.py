@@ -73,9 +73,10 @@ def job_folder(spark: SparkSession, name: str) -> str:
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
 
-    This cuts the lineage with a single computation of ``df`` (an RDD checkpoint
-    computes it twice), and the files live on shared storage, so they survive a
-    lost executor.
+    This cuts the lineage like a checkpoint, but the rows are stored as
+    compressed columns (a checkpoint stores serialized row objects), which
+    matters for large intermediate tables.  The files live on shared storage,
+    so they survive a lost executor.
     """
     spark = df.sparkSession
     path = job_folder(spark, f"stage-{name}")
