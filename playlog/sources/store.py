@@ -64,18 +64,34 @@ def newest_delivery(deliveries: DataFrame) -> DataFrame:
             .dropDuplicates([*COPY_KEY, "seq"]))
 
 
+def distinct_lines_by_copy(lines: DataFrame, columns: list[str]) -> DataFrame:
+    """``lines`` with exact repeated rows removed, hash-partitioned on the copy key.
+
+    The distinct lines of each copy are gathered with ``collect_set``, whose
+    partial aggregation removes repeats inside every map task before the
+    shuffle.  So however many times one copy was stored, the exchange carries
+    at most its distinct lines per map task, and the shuffle is on the copy key
+    itself, which every later window over the copy reuses.
+    """
+    line = F.struct(*[F.col(c) for c in columns])
+    return (lines.groupBy(*COPY_KEY).agg(F.collect_set(line).alias("_lines"))
+            .select(*COPY_KEY, F.explode("_lines").alias("_line"))
+            .select(*COPY_KEY, *[F.col(f"_line.{c}").alias(c) for c in columns]))
+
+
 def newest_of_sources(*sources: DataFrame) -> DataFrame:
     """Per copy, the newest delivery among several sources (an earlier source wins a tie).
 
-    Both choices are windows over the copy key alone, so the union is shuffled
-    once, on the copy key, and later windows over the same key (repeats,
-    fills, reports) reuse that partitioning.  Exact repeated lines may remain;
-    the cleaning step removes them with the other repeats.
+    Exact repeated rows are removed before the shuffle (``distinct_lines_by_copy``),
+    then both choices are windows over the copy key alone, so the union is
+    shuffled once, on the copy key, and later windows over the same key
+    (repeats, fills, reports) reuse that partitioning.
     """
     tagged = None
     for rank, lines in enumerate(sources):
         part = lines.select(*DELIVERY_COLUMNS).withColumn("_source", F.lit(rank))
         tagged = part if tagged is None else tagged.unionByName(part)
+    tagged = distinct_lines_by_copy(tagged, [c for c in DELIVERY_COLUMNS if c not in COPY_KEY] + ["_source"])
     w = Window.partitionBy(*COPY_KEY)
     newest = (tagged.withColumn("_newest", F.max("landed_at").over(w))
               .where(F.col("landed_at") == F.col("_newest")))
@@ -85,7 +101,7 @@ def newest_of_sources(*sources: DataFrame) -> DataFrame:
 
 
 def current_lines(raw_lines: DataFrame, landing_files: DataFrame | None) -> DataFrame:
-    """Lines of each copy's newest delivery, possibly with exact repeats, for cleaning."""
+    """Lines of each copy's newest delivery, exact repeats removed, for cleaning."""
     stored = raw_lines.select(*DELIVERY_COLUMNS)
     if landing_files is None:
         return newest_of_sources(stored)

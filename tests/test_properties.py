@@ -1,5 +1,8 @@
 """Properties of the reports on the sample tables: input layout does not matter, one final row per copy."""
 
+import contextlib
+import io
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -47,3 +50,21 @@ def test_each_copy_has_one_final_row_and_it_is_the_last(spark, data_dir, folder)
         assert r["finals"] == 1
         assert r["final_pos"] == r["last_pos"] == r["rows"]
 
+
+
+def test_repeated_copy_collapses_before_the_shuffle(spark, data_dir):
+    path = f"{data_dir}/sf0.001"
+    raw, landing = TB.raw_lines(spark, path), TB.landing_files(spark, path)
+    one = raw.select("season", "team", "game_id").orderBy("season", "team", "game_id").limit(1)
+    hot = (raw.join(one, ["season", "team", "game_id"], "left_semi")
+           .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.lit(50)))).drop("_copy"))
+    repeated = raw.unionByName(hot)
+    plain = _reports(spark, path, raw, landing)
+    heavy = _reports(spark, path, repeated, landing)
+    for name, frame in plain.items():
+        columns = frame.columns
+        assert not differences(rows_of_spark(heavy[name], columns), rows_of_spark(frame, columns)), name
+    shown = io.StringIO()
+    with contextlib.redirect_stdout(shown):
+        heavy["margin_series"].explain()
+    assert "partial_collect_set" in shown.getvalue()
