@@ -2,9 +2,8 @@
 
 Each page is parsed once, on an executor, by ``mapInPandas``; everything after
 that (choosing the fetch to keep, rejects, ids and urls, numbering) is native
-Spark.  The fetch to keep is chosen with a window over ``(season, team, url)``
-on the extracted rows themselves, so no join against a list of chosen pages is
-needed.
+Spark.  The fetch to keep is chosen from one row per page, so however often a
+url was fetched, no task ever holds the rows of all its fetches.
 """
 
 from __future__ import annotations
@@ -17,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlog.functions import scalars as S
+from playlog.operators.dimension import small_side
 from playlog.schemas import DEFAULT_ARCHIVE_BASE, LINE_FIELDS
 from playlog.session import spread_for_python
 from playlog.sources import html_tables
@@ -93,12 +93,15 @@ def ingested_lines(extracted: DataFrame) -> DataFrame:
     """Raw lines of the latest usable fetch per (season, team, url), with its fetch time.
 
     A fetch is usable when it has status 200 and a non-empty play-by-play table.
+    The fetch to keep is chosen from one row per page with aggregations that
+    combine on the map side, so a url fetched very many times never gathers
+    all its rows in one task; then only the chosen pages' rows are kept.
     """
     usable = extracted.where(F.col("state") == html_tables.TABLE_ROWS)
-    w = Window.partitionBy(*PAGE_KEY)
-    newest = F.max(F.struct("fetched_at", "page_id")).over(w)
-    rows = (usable.withColumn("_newest", newest)
-            .where(F.struct("fetched_at", "page_id") == F.col("_newest")).drop("_newest"))
+    fetches = usable.select(*PAGE_KEY, "fetched_at", "page_id").distinct()
+    chosen = (fetches.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_newest"))
+              .select(F.col("_newest.page_id").alias("page_id")))
+    rows = usable.join(small_side(chosen), "page_id", "left_semi")
     return rows.select("season", "team", S.game_id_from_href("url").alias("game_id"), "seq",
                        *LINE_FIELDS, F.col("fetched_at").alias("landed_at"))
 
