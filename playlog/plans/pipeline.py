@@ -27,7 +27,7 @@ from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import run_writes, write_partitioned, write_table
+from playlog.sources.sinks import file_counts, run_writes, write_partitioned, write_table
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("season", T.StringType()), T.StructField("team", T.StringType()),
@@ -78,9 +78,11 @@ def store_clean(raw: DataFrame, franchises: DataFrame, root: str) -> None:
     """
     annotated = C.annotate_plays(raw, franchises).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        annotated.count()
-        run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"]),
-                    lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean")])
+        files = file_counts(annotated)
+        run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"],
+                                              files=files),
+                    lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean",
+                                              files=files)])
     finally:
         annotated.unpersist()
 
@@ -106,12 +108,13 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str) -> list[tup
     """
     shared = clean.repartition(*COPY_KEY).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        shared.count()
+        files = file_counts(shared)
         frames = list(report_frames(shared, franchises).items())
 
         def writer(name: str, frame: DataFrame):
             order = ["pos"] if "pos" in frame.columns else []
-            return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv")
+            return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv",
+                                             files=files)
 
         run_writes([writer(name, frame) for name, frame in frames])
     finally:

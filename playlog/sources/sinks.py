@@ -1,10 +1,12 @@
 """Writers for partitioned tables.
 
 Output is laid out by ``season`` and ``team``.  Rows are first spread over
-``(season, team, bucket)``, where the bucket hashes the game id, so a busy
-team-season is written by several tasks instead of one, while each folder
-still gets a bounded number of files.  Rows of one game copy always land in
-one file, sorted, so reading a file back gives them in order.
+``(season, team, bucket)``, where the bucket hashes the game id and each
+team-season gets as many buckets as it has thousands of games
+(``GAMES_PER_FILE``).  So a team-season holding a large share of all games is
+written by proportionally many tasks, while a small one stays in one file.
+Rows of one game copy always land in one file, sorted, so reading a file back
+gives them in order.
 """
 
 from __future__ import annotations
@@ -15,27 +17,55 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playlog.operators.dimension import small_side
+from playlog.session import stage
+
 PARTITION_COLUMNS = ["season", "team"]
-WRITE_BUCKETS = 16
+# About 430 lines per game: 2,000 games make files of a few hundred MB.
+GAMES_PER_FILE = 2_000
+
+
+def file_counts(df: DataFrame, game_col: str = "game_id", games_per_file: int = GAMES_PER_FILE) -> DataFrame:
+    """(season, team, files): how many files, and so write tasks, each team-season gets.
+
+    Only three columns are read, and the distinct games are combined on the
+    map side.  The result has one row per team-season and is staged on shared
+    storage, so the writes that use it never recompute it.
+    """
+    games = df.select("season", "team", F.col(game_col).alias("_game")).distinct()
+    counts = games.groupBy("season", "team").agg(F.count(F.lit(1)).alias("_games"))
+    files = counts.select("season", "team",
+                          F.ceil(F.col("_games") / F.lit(games_per_file)).cast("int").alias("files"))
+    return stage(files, "write-files")
 
 
 def cluster_for_write(df: DataFrame, game_col: str = "game_id", order: Sequence[str] = (),
-                      buckets: int = WRITE_BUCKETS) -> DataFrame:
-    """Spread rows over (season, team, hash of game) and sort each task's rows."""
-    bucket = F.pmod(F.xxhash64(F.col(game_col)), F.lit(buckets))
-    return (df.repartition(F.col("season"), F.col("team"), bucket)
-            .sortWithinPartitions("season", "team", game_col, *order))
+                      files: DataFrame | None = None) -> DataFrame:
+    """Spread rows over (season, team, hash of game modulo its files) and sort each task's rows.
+
+    ``files`` is a ``file_counts`` table (computed from ``df`` when absent); it
+    is broadcast after a size check.
+    """
+    files = file_counts(df, game_col) if files is None else files
+    keyed = df.join(small_side(files.select("season", "team", F.col("files").alias("_files"))),
+                    PARTITION_COLUMNS, "left")
+    bucket = F.pmod(F.xxhash64(F.col(game_col)), F.coalesce(F.col("_files"), F.lit(1)))
+    return (keyed.repartition(F.col("season"), F.col("team"), bucket)
+            .sortWithinPartitions("season", "team", game_col, *order)
+            .drop("_files"))
 
 
 def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
                       order: Sequence[str] = (), fmt: str = "parquet",
-                      replace: str = "partitions", header: bool = True) -> None:
+                      replace: str = "partitions", header: bool = True,
+                      files: DataFrame | None = None) -> None:
     """Write ``df`` under ``path`` partitioned by season and team.
 
     ``replace="partitions"`` replaces only the team-seasons present in ``df``;
-    ``replace="all"`` replaces the whole table.
+    ``replace="all"`` replaces the whole table.  ``files`` may pass a
+    ``file_counts`` table shared by several writes of the same games.
     """
-    writer = (cluster_for_write(df, game_col, order).write.mode("overwrite")
+    writer = (cluster_for_write(df, game_col, order, files).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
               .partitionBy(*PARTITION_COLUMNS))
     if fmt == "csv":

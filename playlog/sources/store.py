@@ -16,7 +16,7 @@ from playlog.operators.dimension import small_side
 from playlog.schemas import COPY_KEY, DELIVERED_LINE_SCHEMA, LINE_FIELDS
 from playlog.session import stage
 from playlog.sources import landing as landed
-from playlog.sources.sinks import write_partitioned
+from playlog.sources.sinks import file_counts, write_partitioned
 
 DELIVERY_COLUMNS = [*COPY_KEY, "seq", *LINE_FIELDS, "landed_at"]
 
@@ -142,7 +142,8 @@ class RawStore:
         """
         incoming = deliveries.select(*DELIVERY_COLUMNS)
         if not self.exists():
-            write_partitioned(newest_delivery(incoming), self.path, order=["seq"])
+            write_partitioned(newest_delivery(incoming), self.path, order=["seq"],
+                              files=file_counts(incoming))
             return self.read().select("season", "team").distinct()
         pairs = small_side(incoming.select("season", "team").distinct())
         current = self.read().join(pairs, ["season", "team"], "left_semi")

@@ -47,3 +47,30 @@ def test_export_round_trip(spark, data_dir, folder, scratch):
                     last = key
                 assert int(row["pos"]) > previous
                 previous = int(row["pos"])
+
+
+def test_busy_team_seasons_get_more_files_and_copies_stay_whole(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from playlog.sources.sinks import file_counts, write_partitioned
+
+    # made-up rows: one busy team-season with 9 games, one quiet one with a single game
+    rows = [("2020", "AAA", f"g{g}", s) for g in range(9) for s in range(1, 6)]
+    rows += [("2020", "BBB", "h0", s) for s in range(1, 6)]
+    df = spark.createDataFrame(rows, "season string, team string, game_id string, seq int")
+    files = file_counts(df, games_per_file=2)
+    assert {(r["team"], r["files"]) for r in files.collect()} == {("AAA", 5), ("BBB", 1)}
+
+    out = f"{scratch}/layout"
+    # tiny partitions would otherwise be merged into one task at run time
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_partitioned(df, out, order=["seq"], files=files)
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    back = spark.read.parquet(out).withColumn("file", F.input_file_name())
+    per_team = {r["team"]: r["n"] for r in back.groupBy("team").agg(F.countDistinct("file").alias("n")).collect()}
+    assert 1 < per_team["AAA"] <= 5
+    assert per_team["BBB"] == 1
+    assert back.groupBy("team", "game_id").agg(F.countDistinct("file").alias("n")).where("n > 1").count() == 0
+    assert back.count() == len(rows)
