@@ -146,3 +146,19 @@ def test_driver_pages_give_one_copy_per_usable_url(spark, data_dir, folder):
     assert per_copy.where("n > 1 or first <> 2").count() == 0
     usable = pages.join(P.page_rejects(pages, extracted), "page_id", "left_anti")
     assert per_copy.count() == usable.select("season", "team", "url").distinct().count()
+
+
+@pytest.mark.parametrize("before", [
+    '<!-- <table id="pbp"><tr><td>hidden</td></tr></table> -->',
+    '<script>var t = "<table id=\'pbp\'><tr><td>hidden</td></tr></table>";</script>',
+    '<div title="<table id=pbp>">x</div>',
+    '<table id="box"><tr><td>1</td></tr></table>',
+])
+def test_parsing_from_the_table_start_matches_a_whole_page_parse(before):
+    # an invented page: the real play table follows text that mentions or hides one
+    real = '<table id="pbp"><tr><td>1st Q</td></tr><tr><td>12:00.0</td><td>Jump ball</td></tr></table>'
+    page = f"<html><body>{before}{real}<p>after</p></body></html>"
+    state, rows = html_tables.play_rows(page)
+    assert state == html_tables.TABLE_ROWS
+    assert [r[1] for r in rows] == ["1st Q", "12:00.0"]
+    assert rows[1][2] == "Jump ball"
