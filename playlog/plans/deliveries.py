@@ -10,14 +10,18 @@ from playlog.schemas import COPY_KEY, LINE_FIELDS
 
 
 def stored_game_catalog(deliveries: DataFrame) -> DataFrame:
-    """Per copy: deliveries received, the first and current arrival, lines in the current one."""
-    w = Window.partitionBy(*COPY_KEY)
-    lines = deliveries.withColumn("_current", F.max("landed_at").over(w))
-    return lines.groupBy(*COPY_KEY).agg(
-        F.countDistinct("landed_at").alias("deliveries"),
+    """Per copy: deliveries received, the first and current arrival, lines in the current one.
+
+    Two aggregations, per delivery and then per copy, both combined on the map
+    side, so a copy delivered very many times never gathers its lines in one task.
+    """
+    per_delivery = (deliveries.select(*COPY_KEY, "landed_at", "seq").distinct()
+                    .groupBy(*COPY_KEY, "landed_at").agg(F.count(F.lit(1)).alias("_lines")))
+    return per_delivery.groupBy(*COPY_KEY).agg(
+        F.count(F.lit(1)).alias("deliveries"),
         F.min("landed_at").alias("first_landed_at"),
         F.max("landed_at").alias("current_landed_at"),
-        F.countDistinct(F.when(F.col("landed_at") == F.col("_current"), F.col("seq"))).alias("lines"))
+        F.max_by("_lines", "landed_at").alias("lines"))
 
 
 def late_deliveries(deliveries: DataFrame, max_days: int = 7) -> DataFrame:
