@@ -751,6 +751,7 @@ def statements() -> dict[str, str]:
         "stored_game_catalog": STORED_GAME_CATALOG_SQL,
         "late_deliveries": LATE_DELIVERIES_SQL,
         "redelivery_diffs": REDELIVERY_DIFFS_SQL,
+        "removed_duplicates": REMOVED_DUPLICATES_SQL,
         "verify_flags": VERIFY_FLAGS_SQL,
         "scoring_runs": SCORING_RUNS_SQL,
     }
