@@ -29,7 +29,7 @@ from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
 from playlog.sources import tables as TB
-from playlog.sources.sinks import write_table
+from playlog.sources.sinks import run_writes, write_table
 from playlog.streaming import refresh as SR
 
 
@@ -86,8 +86,9 @@ def ingest_game_pages(spark: SparkSession, folder: str) -> DataFrame:
     root = job_folder(spark, "ingest_game_pages")
     extracted = P.extract_page_rows(pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_table(P.page_rejects(pages, extracted), f"{root}/rejects/page")
-        ST.RawStore(spark, f"{root}/raw").upsert(P.ingested_lines(extracted))
+        extracted.count()
+        run_writes([lambda: write_table(P.page_rejects(pages, extracted), f"{root}/rejects/page"),
+                    lambda: ST.RawStore(spark, f"{root}/raw").upsert(P.ingested_lines(extracted))])
     finally:
         extracted.unpersist()
     return ST.RawStore(spark, f"{root}/raw").read().select(*COPY_KEY, "seq", *LINE_FIELDS)
