@@ -366,6 +366,10 @@ def player_game_logs(spark: SparkSession, folder: str) -> DataFrame:
     return PP.player_game_logs(cleaned(spark, folder))
 
 
+def clutch_scorers(spark: SparkSession, folder: str) -> DataFrame:
+    return PP.clutch_scorers(cleaned(spark, folder))
+
+
 def top_scorers(spark: SparkSession, folder: str) -> DataFrame:
     return PP.top_scorers(PP.player_points(cleaned(spark, folder)))
 

@@ -597,6 +597,28 @@ SELECT season, game_id, team_name, player, CAST(sum(points) AS BIGINT) AS points
   count(*) FILTER (made) AS made, count(*) FILTER (NOT made) AS missed
 FROM attempts GROUP BY ALL"""
 
+CLUTCH_SCORERS_SQL = _with(_CLEAN, """
+counted AS (
+  SELECT p.* FROM plays p
+  JOIN (SELECT DISTINCT season, team, game_id FROM plays
+        QUALIFY row_number() OVER (PARTITION BY season, game_id ORDER BY team) = 1) c
+  USING (season, team, game_id)
+  WHERE p.period = 4 AND p.elapsed BETWEEN 2580 AND 2880 AND abs(p.margin) <= 5
+),
+sides AS (
+  SELECT season, away_text AS text, away_name AS team_name FROM counted
+  UNION ALL SELECT season, home_text, home_name FROM counted
+),
+shots AS (
+  SELECT season, team_name, split_part(text, ' makes ', 1) AS player,
+    CASE WHEN substr(text, strpos(text, ' makes ') + 7) LIKE '3-pt%' THEN 3
+         WHEN substr(text, strpos(text, ' makes ') + 7) LIKE '2-pt%' THEN 2
+         WHEN substr(text, strpos(text, ' makes ') + 7) LIKE 'free throw%' THEN 1 ELSE 0 END AS points
+  FROM sides WHERE strpos(text, ' makes ') > 0
+)""") + """
+SELECT season, team_name, player, CAST(sum(points) AS BIGINT) AS points, count(*) AS made
+FROM shots GROUP BY ALL"""
+
 TOP_SCORERS_SQL = _with(_CLEAN, _SHOTS) + """
 SELECT season, CAST(rank_no AS INTEGER) AS rank_no, player, points FROM (
   SELECT season, player, CAST(sum(points) AS BIGINT) AS points,
@@ -746,6 +768,7 @@ def statements() -> dict[str, str]:
         "play_type_counts": PLAY_TYPE_COUNTS_SQL,
         "player_points": PLAYER_POINTS_SQL,
         "player_game_logs": PLAYER_GAME_LOGS_SQL,
+        "clutch_scorers": CLUTCH_SCORERS_SQL,
         "top_scorers": TOP_SCORERS_SQL,
         "assist_pairs": ASSIST_PAIRS_SQL,
         "stored_game_catalog": STORED_GAME_CATALOG_SQL,
