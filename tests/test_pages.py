@@ -137,7 +137,7 @@ def test_schedule_links_keep_order_and_drop_decoys(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_driver_pages_give_one_copy_per_usable_url(spark, data_dir, folder):
+def test_sample_pages_give_one_copy_per_usable_url(spark, data_dir, folder):
     pages = spark.read.parquet(f"{data_dir}/{folder}/game_pages.parquet")
     extracted = P.extract_page_rows(pages)
     lines = P.ingested_lines(extracted)

@@ -54,7 +54,7 @@ def test_single_copy_has_no_neighbour(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_driver_tables(spark, data_dir, folder):
+def test_sample_tables(spark, data_dir, folder):
     qm = R.quarter_margins(jobs.cleaned(spark, f"{data_dir}/{folder}"))
     rows = [tuple(r) for r in qm.collect()]
     assert _got(nearest_games(qm)) == brute_force(rows)
