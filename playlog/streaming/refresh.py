@@ -29,7 +29,7 @@ from playlog.plans import pipeline as PL
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import write_table
+from playlog.sources.sinks import run_writes, write_table
 
 
 class StoreRefresher:
@@ -54,7 +54,7 @@ class StoreRefresher:
         PL.store_clean(current, self.franchises, self.root)
         clean = PL.read_clean(self.spark, self.root).join(touched, ["season", "team"], "left_semi")
         if self.reports:
-            PL.export_reports(self.spark, clean, self.franchises, f"{self.root}/reports", touched)
+            PL.write_reports(clean, self.franchises, f"{self.root}/reports")
         if self.standings:
             table = G.season_standings(G.final_scores(clean))
             (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -85,8 +85,10 @@ class StoreRefresher:
         """Handle one micro-batch of fetched game pages."""
         extracted = P.extract_page_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            write_table(P.page_rejects(batch, extracted), f"{self.root}/rejects/page/batch_id={batch_id}")
-            self.raw.upsert(P.ingested_lines(extracted))
+            extracted.count()
+            run_writes([lambda: write_table(P.page_rejects(batch, extracted),
+                                            f"{self.root}/rejects/page/batch_id={batch_id}"),
+                        lambda: self.raw.upsert(P.ingested_lines(extracted))])
         finally:
             extracted.unpersist()
 
