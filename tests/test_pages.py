@@ -162,3 +162,19 @@ def test_parsing_from_the_table_start_matches_a_whole_page_parse(before):
     assert state == html_tables.TABLE_ROWS
     assert [r[1] for r in rows] == ["1st Q", "12:00.0"]
     assert rows[1][2] == "Jump ball"
+
+
+def test_often_fetched_url_keeps_one_fetch_and_ties_go_to_the_higher_page_id(spark):
+    # made-up fetches: the same url fetched 30 times; the last two share a fetch time
+    url = "https://hoops-archive.example/boxscores/pbp/202401010HOM.html"
+    t = dt.datetime(2024, 1, 2)
+    rows = [(i, "2024", "HOM", url, t + dt.timedelta(minutes=i), 200, render_page(LOG)) for i in range(1, 29)]
+    tied = list(LOG)
+    tied[3] = ("11:40.0", "A. One makes 3-pt jump shot", "+3", "3-0", NB, NB, None)
+    late = t + dt.timedelta(days=1)
+    rows += [(40, "2024", "HOM", url, late, 200, render_page(LOG)),
+             (41, "2024", "HOM", url, late, 200, render_page(tied))]
+    lines = P.ingested_lines(P.extract_page_rows(spark.createDataFrame(rows, PAGE_SCHEMA))).orderBy("seq").collect()
+    assert len(lines) == len(LOG)
+    assert {r.landed_at for r in lines} == {late}
+    assert lines[3].b == "A. One makes 3-pt jump shot"
