@@ -71,3 +71,21 @@ def test_reject_summary_adds_up_the_reject_tables(spark, data_dir, folder):
     assert summary["clean"] == jobs.clean_rejects(spark, path).count()
     incomplete = sum(not body.endswith("\n") for body in _table(path, "landing_files").body)
     assert summary["file"] == incomplete
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_schedule_links_in_document_order(spark, data_dir, folder):
+    path = f"{data_dir}/{folder}"
+    want = {}
+    for page in _table(path, "schedule_pages").itertuples(index=False):
+        if page.status != 200 or page.html is None:
+            continue
+        kept = [href for _, href, blank in html_tables.table_anchors(page.html)
+                if href and href.startswith("/boxscores/") and href.endswith(".html") and not blank]
+        if kept:
+            want[page.page_id] = [href.rsplit("/", 1)[-1][: -len(".html")] for href in kept]
+    got = {}
+    for r in jobs.extract_schedule_links(spark, path).collect():
+        got.setdefault(r.page_id, {})[r.link_no] = r.game_id
+    assert {p: [links[n] for n in sorted(links)] for p, links in got.items()} == want
+    assert all(sorted(links) == list(range(1, len(links) + 1)) for links in got.values())
