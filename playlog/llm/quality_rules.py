@@ -1,7 +1,7 @@
 """Line-first document cleaning with DataFrame functions only.
 
-Every line is judged on its own: boilerplate notices, navigation bars and lines
-that do not end like a sentence are removed.  A document is then rejected when
+Every line is judged on its own: boilerplate notices, navigation bars, lines that do
+not end like a sentence and lines strewn with symbols are removed.  A document is then rejected when
 it is too short, repeats itself too much, or lost too much of its text.
 """
 
@@ -18,12 +18,18 @@ BOILERPLATE = (
 )
 NAVIGATION = r"(\s[|>»›·•]\s.*){3}"
 SENTENCE_END = r"[.!?…。！？:;][\"'”’»)\]]*\s*$"
+SYMBOLS = r"[#*$%&|<>]+"
 WINDOW = 5
 
 
 def line_passes(line: Column) -> Column:
-    """Whether a line holds text and passes the boilerplate, navigation and punctuation rules."""
-    return line.rlike(SENTENCE_END) & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE)
+    """Whether a line passes the punctuation, navigation and boilerplate rules.
+
+    It must end like a sentence, and at most a tenth of it may be symbols.
+    """
+    symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
+    return (line.rlike(SENTENCE_END) & (10 * symbols <= F.length(line))
+            & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE))
 
 
 def repeated_word_count(words: Column) -> Column:
@@ -54,7 +60,7 @@ def repeated_word_count(words: Column) -> Column:
 
 
 def judge_documents(docs: DataFrame, text: str = "text", least_words: int = 10,
-                    most_repeated_percent: int = 20, most_lost_percent: int = 50) -> DataFrame:
+                    most_repeated_percent: int = 20, most_lost_percent: int = 70) -> DataFrame:
     """Add counts, the cleaned text and the verdict to every document.
 
     Added columns (replacing any of the same name): ``n_words``, ``word_chars``,

@@ -57,6 +57,20 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sh
     return rows.mapInArrow(run, "id long, fingerprint long")
 
 
+def posting_positions(shared: int, used: int) -> list[tuple[int, ...]]:
+    """Few sets of ``used`` byte positions, one of which lies in any ``shared`` positions.
+
+    Sets are chosen greedily by how many of the still uncovered choices they cover.
+    """
+    open_choices = [set(c) for c in combinations(range(BYTES), shared)]
+    chosen = []
+    while open_choices:
+        best = max(combinations(range(BYTES), used), key=lambda c: sum(choice.issuperset(c) for choice in open_choices))
+        chosen.append(best)
+        open_choices = [choice for choice in open_choices if not choice.issuperset(best)]
+    return chosen
+
+
 def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     """Pairs ``(a, b)``, ``a < b``, of distinct fingerprints differing in at most ``max_bits`` bits.
 
@@ -64,7 +78,7 @@ def near_fingerprints(prints: DataFrame, max_bits: int = 3) -> DataFrame:
     keeps them short; a pair is reported only from the first posting it shares.
     """
     least_shared = BYTES - max_bits
-    postings = list(combinations(range(BYTES), max(1, least_shared - 1)))
+    postings = posting_positions(least_shared, max(1, least_shared - 1))
 
     def byte(column, position):
         return F.shiftrightunsigned(column, 8 * position).bitwiseAND(F.lit(255))
