@@ -16,7 +16,8 @@ import codecs
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import batched
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,8 @@ from pyspark.sql import functions as F
 
 from playlog.llm.split_text import PieceCache, matches, pieces
 
-MOST_STATES = 1 << 19
+NEVER = 1 << 62
+MOST_STATES = 1 << 18
 TOKENS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 512
 
@@ -37,7 +39,8 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._open = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._fits: dict[tuple[int, int], bool] = {}
+        self._edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
+        self._fits: dict[int, bool] = {}
         self._pieces = PieceCache(self._encode_piece)
         self._reset()
 
@@ -47,43 +50,62 @@ class ByteBpe:
         self._numbers = {start: 0}
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
 
-    def _merge(self, data: bytes) -> list[int]:
-        parts = [data[i:i + 1] for i in range(len(data))]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, 1 << 62), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 62:
-                break
+    def _halves(self, token: bytes) -> tuple[bytes, bytes]:
+        """The two parts whose merge gives a token of more than one byte."""
+        parts = [token[i:i + 1] for i in range(len(token))]
+        while len(parts) > 2:
+            _, at = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return [self.ranks[p] for p in parts]
+        return parts[0], parts[1]
 
-    def _fit(self, left: int | None, right: int) -> bool:
-        """Whether ``right`` can follow ``left`` without the two being merged differently."""
-        if left is None:
-            return True
-        known = self._fits.get((left, right))
+    def _edge(self, token: int, side: int) -> list[tuple[bytes, int]]:
+        """Every part that lies at one edge while a token is merged, and the rank that ends it."""
+        known = self._edges.get((token, side))
         if known is None:
-            if len(self._fits) >= MOST_STATES:
-                self._fits.clear()
-            known = self._merge(self.tokens[left] + self.tokens[right]) == [left, right]
-            self._fits[left, right] = known
+            part, ends, known = self.tokens[token], NEVER, []
+            while True:
+                known.append((part, ends))
+                if len(part) == 1:
+                    break
+                part, ends = self._halves(part)[side], self.ranks[part]
+            self._edges[token, side] = known
         return known
 
+    def _fit(self, left: int, right: int) -> bool:
+        """Whether ``right`` can follow ``left``: no merge across the border comes before those inside.
+
+        Of merges of equal rank the leftmost comes first.
+        """
+        if len(self._fits) >= MOST_STATES:
+            self._fits.clear()
+        rank, fit = self.ranks.get, True
+        right_parts = self._edge(right, 0)
+        for a, a_ends in self._edge(left, 1):
+            for b, b_ends in right_parts:
+                merged = rank(a + b)
+                if merged is not None and merged < a_ends and merged <= b_ends:
+                    fit = False
+        self._fits[left << 32 | right] = fit
+        return fit
+
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Next state and emitted tokens, computed from the readings of ``state``."""
         last, readings = self._states[state]
-        following, complete = [], None
+        rank, open_starts, fits = self.ranks.get, self._open, self._fits
+        letter, following, complete = bytes((byte,)), [], None
         for path, begun in readings:
-            begun += bytes((byte,))
-            token = self.ranks.get(begun)
-            if complete is None and token is not None and self._fit(path[-1] if path else last, token):
-                complete = path + (token,)
-            if begun in self._open:
+            begun += letter
+            if complete is None and (token := rank(begun)) is not None:
+                left = path[-1] if path else last
+                fit = fits.get(left << 32 | token) if left is not None else True
+                if fit or fit is None and self._fit(left, token):
+                    complete = path + (token,)
+            if begun in open_starts:
                 following.append((path, begun))
         following.append((complete, b""))
-        shortest = min(len(path) for path, _ in following)
-        shared = next((n for n in range(shortest) if len({path[n] for path, _ in following}) > 1), shortest)
-        emitted = following[0][0][:shared]
-        target = (emitted[-1] if emitted else last, tuple((path[shared:], begun) for path, begun in following))
+        emitted = commonprefix([path for path, _ in following]) if len(following) > 1 else complete
+        shared = len(emitted)
+        target = (emitted[-1] if emitted else last, tuple([(path[shared:], begun) for path, begun in following]))
         number = self._numbers.get(target)
         if number is None:
             number = self._numbers[target] = len(self._states)
@@ -100,13 +122,13 @@ class ByteBpe:
             ids += emitted
         return ids + list(self._states[state][1][-1][0])
 
-    def _encode_piece(self, piece: str) -> list[int]:
-        return [i for match in matches(piece) for i in self._encode_match(match.encode("utf-8"))]
+    def _encode_piece(self, piece: str) -> bytes:
+        ids = [i for match in matches(piece) for i in self._encode_match(match.encode("utf-8"))]
+        return np.array(ids, np.int32).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a text; none for null or empty."""
-        found = map(self._pieces.__getitem__, pieces(text or ""))
-        return np.fromiter(chain.from_iterable(found), np.int32)
+        return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces(text or ""))), np.int32)
 
     def decode(self, ids: Iterable[int]) -> Iterator[str]:
         """The text of a token stream, in parts, as soon as its characters are complete.
@@ -114,13 +136,9 @@ class ByteBpe:
         Bytes that are not UTF-8 become replacement characters.
         """
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        block = []
-        for token in ids:
-            block.append(self.tokens[token])
-            if len(block) == TOKENS_AT_ONCE:
-                yield decoder.decode(b"".join(block))
-                block = []
-        yield decoder.decode(b"".join(block), final=True)
+        for block in batched(ids, TOKENS_AT_ONCE):
+            yield decoder.decode(b"".join([self.tokens[token] for token in block]))
+        yield decoder.decode(b"", final=True)
 
 
 @lru_cache(maxsize=2)

@@ -32,7 +32,7 @@ def matches(piece: str) -> list[str]:
 
 
 class PieceCache(dict):
-    """Token ids of pieces met before; starts anew when full, so memory stays bounded."""
+    """Packed token ids of pieces met before; starts anew when full, so memory stays bounded."""
 
     def __init__(self, encode, size: int = 1 << 19):
         super().__init__()

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -20,22 +19,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.llm.shared_files import locate, new_file
-from playlog.llm.split_text import PieceCache, pieces
+from playlog.llm.split_text import PieceCache, matches, pieces
 from playlog.session import job_folder, stage
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 64
 
 
+def byte_letters() -> dict[int, int]:
+    """The letter that stands for each byte in a byte-level vocabulary.
+
+    Printable bytes stand for themselves, the others for the letters from 256 on.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: 256 + place for place, byte in enumerate(others)}
+
+
 @lru_cache(maxsize=2)
 def load_tokenizer(path: str) -> tuple[PieceCache, type]:
-    """Ids by piece of text, and the smallest unsigned type that holds every id."""
+    """Packed ids by piece of text, and the smallest unsigned type that holds every id.
+
+    The model is asked for one match of the split pattern at a time, so strings that
+    look like special tokens are ordinary text.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     kind = np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
-    return PieceCache(lambda piece: tokenizer.encode(piece, add_special_tokens=False).ids), kind
+    shown, tokenize = byte_letters(), tokenizer.model.tokenize
+
+    def encode(piece: str) -> bytes:
+        words = (match.encode().decode("latin-1").translate(shown) for match in matches(piece))
+        return np.array([token.id for word in words for token in tokenize(word)], kind).tobytes()
+
+    return PieceCache(encode), kind
 
 
 class SequenceWriter:
@@ -92,6 +110,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, kind = load_tokenizer(tokenizer_path)
+        end = np.array([end_id], kind).tobytes()
         part, path, writer = TaskContext.get().partitionId(), None, None
         for batch in batches:
             if writer is None and batch.num_rows:
@@ -101,7 +120,7 @@ def write_sequences(docs: DataFrame, tokenizer_path: str, end_id: int, id_col: s
             for words in batch.column("text"):
                 positions.append(writer.position)
                 found = map(known.__getitem__, pieces(words.as_py() or ""))
-                writer.add(np.fromiter(chain(chain.from_iterable(found), (end_id,)), kind))
+                writer.add(np.frombuffer(b"".join([*found, end]), kind))
                 counts.append(writer.position - positions[-1])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), pa.array([part] * len(counts), pa.int32()), pa.array([path] * len(counts), pa.string()),

@@ -110,7 +110,7 @@ def test_transducer_equals_the_library(spark, texts):
 def test_transducer_states_can_be_dropped(monkeypatch):
     monkeypatch.setattr("playlog.llm.byte_bpe.MOST_STATES", 3)
     small = ByteBpe({b"a": 0, b"b": 1, b"c": 2, b"ab": 3, b"abc": 4, b"bc": 5})
-    assert small.encode("abcab bcaab".replace(" ", "")).tolist() == small._merge(b"abcabbcaab")
+    assert small.encode("abcabbcaab").tolist() == [4, 3, 5, 0, 3]
 
 
 def test_token_files_round_trip(spark, texts):
