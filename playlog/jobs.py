@@ -24,7 +24,7 @@ from playlog.plans import ratings as RT
 from playlog.plans import reports as R
 from playlog.plans import similarity as SIM
 from playlog.schemas import COPY_KEY, LINE_FIELDS
-from playlog.session import job_folder
+from playlog.session import job_folder, store_folder
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
@@ -54,6 +54,29 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return C.kept_plays(annotated_plays(spark, folder))
 
 
+def all_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed plays of every kept copy, densely played seasons that landed as files of their own included."""
+    landing = TB.landing_files(spark, folder).unionByName(TB.season_files(spark, folder))
+    lines = ST.current_lines(TB.raw_lines(spark, folder), landing)
+    return C.kept_plays(C.annotate_plays(lines, TB.franchises(spark, folder)))
+
+
+def free_throw_rates(spark: SparkSession, folder: str) -> DataFrame:
+    return PP.free_throw_rates(all_seasons(spark, folder))
+
+
+def rest_day_results(spark: SparkSession, folder: str) -> DataFrame:
+    return G.rest_day_results(G.final_scores(all_seasons(spark, folder)))
+
+
+def audit_plays(spark: SparkSession, folder: str) -> DataFrame:
+    return G.audit_plays(all_seasons(spark, folder))
+
+
+def schedule_addresses(spark: SparkSession, folder: str) -> DataFrame:
+    return P.schedule_addresses(TB.franchises(spark, folder), TB.schedule_pages(spark, folder))
+
+
 def finals(spark: SparkSession, folder: str) -> DataFrame:
     return G.final_scores(cleaned(spark, folder))
 
@@ -157,8 +180,9 @@ def fill_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def clean_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Clean every copy, store plays and rejects by season and team, return the stored plays."""
-    root = job_folder(spark, "clean_plays")
-    PL.store_clean(current_raw(spark, folder), TB.franchises(spark, folder), root)
+    root = store_folder(spark, "clean_plays", folder)
+    current = current_raw(spark, folder)
+    PL.store_clean(current, TB.franchises(spark, folder), root, PL.pairs_to_replace(spark, current, root))
     return PL.read_clean(spark, root)
 
 
@@ -204,12 +228,19 @@ def margin_series(spark: SparkSession, folder: str) -> DataFrame:
     return R.margin_series(cleaned(spark, folder))
 
 
-def export_reports(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean and store every copy, then write its six reports as CSV per season and team."""
-    root = job_folder(spark, "export_reports")
+def export_reports(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Clean and store copies, then write their six reports as CSV per season and team.
+
+    ``pairs`` limits the export to some (season, team) pairs; the files of all others stay.
+    """
+    root = store_folder(spark, "export_reports", folder)
     franchises = TB.franchises(spark, folder)
-    PL.store_clean(current_raw(spark, folder), franchises, root)
-    return PL.export_reports(spark, PL.read_clean(spark, root), franchises, f"{root}/reports")
+    current = current_raw(spark, folder)
+    if pairs is not None:
+        current = current.join(pairs.select("season", "team").distinct(), ["season", "team"], "left_semi")
+    replaced = PL.pairs_to_replace(spark, current, root) if pairs is None else pairs
+    PL.store_clean(current, franchises, root, replaced)
+    return PL.export_reports(spark, PL.read_clean(spark, root), franchises, f"{root}/reports", replaced)
 
 
 def season_reports(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,7 +447,7 @@ def _table_stream(spark: SparkSession, folder: str, name: str, files_per_batch:
 
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files into the raw store and keep the six reports current."""
-    root = job_folder(spark, "incremental_refresh")
+    root = store_folder(spark, "incremental_refresh", folder)
     refresher = SR.StoreRefresher(spark, root, TB.franchises(spark, folder))
     refresher.seed(TB.raw_lines(spark, folder))
     SR.run_stream(_table_stream(spark, folder, "landing_files"), refresher.landing_batch,
@@ -426,7 +457,7 @@ def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_clean_plays(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files and keep the clean plays table current."""
-    root = job_folder(spark, "stream_clean_plays")
+    root = store_folder(spark, "stream_clean_plays", folder)
     refresher = SR.StoreRefresher(spark, root, TB.franchises(spark, folder), reports=False)
     refresher.seed(TB.raw_lines(spark, folder))
     SR.run_stream(_table_stream(spark, folder, "landing_files"), refresher.landing_batch,
@@ -438,7 +469,7 @@ def stream_clean_plays(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_standings(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed files and keep season standings current."""
-    root = job_folder(spark, "stream_standings")
+    root = store_folder(spark, "stream_standings", folder)
     refresher = SR.StoreRefresher(spark, root, TB.franchises(spark, folder), reports=False,
                                   standings=True)
     refresher.seed(TB.raw_lines(spark, folder))
@@ -449,7 +480,7 @@ def stream_standings(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream fetched game pages into the raw store."""
-    root = job_folder(spark, "stream_page_ingest")
+    root = store_folder(spark, "stream_page_ingest", folder)
     refresher = SR.StoreRefresher(spark, root, TB.franchises(spark, folder), reports=False)
     SR.run_stream(_table_stream(spark, folder, "game_pages"), refresher.page_batch, f"{root}/checkpoint")
     return refresher.raw.read().select(*COPY_KEY, "seq", *LINE_FIELDS)

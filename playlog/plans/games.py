@@ -314,7 +314,7 @@ def side_consistency(finals: DataFrame, quarter_margins: DataFrame) -> DataFrame
 def team_code_mismatches(clean: DataFrame) -> DataFrame:
     """Franchises whose home game ids carry another code than their own."""
     home = clean.where(F.col("is_home")).select("team", "game_id").distinct()
-    home = home.withColumn("id_code", F.substring("game_id", 10, 64))
+    home = home.withColumn("id_code", F.expr("substring(game_id, 10)"))
     return (home.where(F.col("id_code") != F.col("team"))
             .groupBy("team", "id_code").agg(F.countDistinct("game_id").alias("games")))
 
@@ -350,3 +350,35 @@ def win_streaks(finals: DataFrame) -> DataFrame:
         F.coalesce(F.max(F.when(F.col("result") == "W", F.col("_len"))), F.lit(0)).cast("int").alias("longest_win"),
         F.coalesce(F.max(F.when(F.col("result") == "L", F.col("_len"))), F.lit(0)).cast("int").alias("longest_loss"),
         F.coalesce(F.max(closing), F.lit(0)).cast("int").alias("current_streak"))
+
+
+def rest_day_results(finals: DataFrame) -> DataFrame:
+    """Record and average margin of each tracked team-season by days since its previous game.
+
+    Consecutive days, and a second game on one day, are no rest.  First games and games
+    without a date are left out.
+    """
+    dated = finals.where(F.col("game_date").isNotNull())
+    apart = F.datediff("game_date", F.lag("game_date").over(_ordered_season(dated)))
+    rested = dated.withColumn("rest_days", F.greatest(apart - 1, F.lit(0) * apart)).where("rest_days is not null")
+    won = {name: F.count(F.when(F.col("result") == result, 1)).alias(name)
+           for name, result in (("wins", "W"), ("losses", "L"), ("ties", "T"))}
+    return rested.groupBy(*TEAM_SEASON, "rest_days").agg(
+        F.count("*").alias("games"), *won.values(), F.avg("margin").alias("avg_margin"))
+
+
+def audit_plays(clean: DataFrame) -> DataFrame:
+    """Plays whose clock or score contradicts the play before: one row per play and problem.
+
+    The clock may not go back, no score may go down, and no play is worth more than three points.
+    """
+    order = Window.partitionBy(*COPY_KEY).orderBy("seq")
+    before = {name: F.lag(name).over(order).alias(f"previous_{name}")
+              for name in ("seq", "elapsed", "team_score", "opponent_score")}
+    plays = clean.select(*COPY_KEY, *before, *before.values())
+    gains = [F.col(name) - F.col(f"previous_{name}") for name in ("team_score", "opponent_score")]
+    problems = F.array_compact(F.array(
+        F.when(F.col("elapsed") < F.col("previous_elapsed"), "clock back"),
+        F.when((gains[0] < 0) | (gains[1] < 0), "score down"),
+        F.when((gains[0] > 3) | (gains[1] > 3), "score jump")))
+    return plays.select(*COPY_KEY, "seq", F.explode(problems).alias("problem"), "previous_seq")

@@ -69,12 +69,10 @@ def game_shape_clusters(clean: DataFrame, families: int = 6, seed: int = 7) -> D
     shapes = margin_shapes(clean)
     cols = [f"m{i}" for i in range(len(SHAPE_POINTS))]
     shape = F.array(*[F.col(c).cast("int") for c in cols]).alias("shape")
-    # k-means needs at least as many distinct points as families; the count stops at `families`
-    distinct_shapes = shapes.select(*cols).distinct().limit(families).count()
-    if distinct_shapes < 2:
+    if shapes.isEmpty():
         return shapes.select(*COPY_KEY, F.lit(0).alias("family"), shape)
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(shapes)
-    model = KMeans(k=min(families, distinct_shapes), seed=seed, maxIter=40).fit(vectors)
+    model = KMeans(k=families, seed=seed, maxIter=40).fit(vectors)
     clustered = model.transform(vectors)
     return clustered.select(*COPY_KEY, F.col("prediction").cast("int").alias("family"), shape)
 

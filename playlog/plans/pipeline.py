@@ -27,7 +27,7 @@ from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import file_counts, run_writes, write_partitioned, write_table
+from playlog.sources.sinks import file_counts, run_writes, with_cleared, write_partitioned, write_table
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("season", T.StringType()), T.StructField("team", T.StringType()),
@@ -59,19 +59,26 @@ def read_clean(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/clean"
     if not _exists(spark, path):
         return spark.createDataFrame([], CLEAN_SCHEMA)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS).where("game_id is not null")
 
 
 def read_clean_rejects(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/rejects/clean"
     if not _exists(spark, path):
         return spark.createDataFrame([], REJECT_SCHEMA)
-    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*COPY_KEY, "reason")
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*COPY_KEY, "reason").where("game_id is not null")
 
 
-def store_clean(raw: DataFrame, franchises: DataFrame, root: str) -> None:
+def pairs_to_replace(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame | None:
+    """(season, team) pairs of ``raw`` if ``root`` already holds clean plays; None for a new store."""
+    return raw.select("season", "team").distinct() if _exists(spark, f"{root}/clean") else None
+
+
+def store_clean(raw: DataFrame, franchises: DataFrame, root: str, touched: DataFrame | None = None) -> None:
     """Clean ``raw`` and store the plays and the set-aside copies of its team-seasons.
 
+    ``touched`` names (season, team) pairs whose earlier results go even if no new ones come.
+
     The annotated plays are persisted (memory and disk, recomputable from
     lineage if an executor is lost) so that plays and rejects come from one
     cleaning pass.
@@ -79,9 +86,9 @@ def store_clean(raw: DataFrame, franchises: DataFrame, root: str) -> None:
     annotated = C.annotate_plays(raw, franchises).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files = file_counts(annotated)
-        run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"],
+        run_writes([lambda: write_partitioned(with_cleared(C.kept_plays(annotated), touched), f"{root}/clean", order=["seq"],
                                               files=files),
-                    lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean",
+                    lambda: write_partitioned(with_cleared(C.rejected_copies(annotated), touched), f"{root}/rejects/clean",
                                               files=files)])
     finally:
         annotated.unpersist()
@@ -98,7 +105,8 @@ def report_frames(clean: DataFrame, franchises: DataFrame) -> dict[str, DataFram
     }
 
 
-def write_reports(clean: DataFrame, franchises: DataFrame, out: str) -> list[tuple[str, DataFrame]]:
+def write_reports(clean: DataFrame, franchises: DataFrame, out: str,
+                  touched: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
     """Write the six reports of ``clean`` as CSV per season and team; returns (name, frame) pairs.
 
     ``clean`` is shuffled on the copy key once and kept (memory, then disk) for
@@ -113,7 +121,7 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str) -> list[tup
 
         def writer(name: str, frame: DataFrame):
             order = ["pos"] if "pos" in frame.columns else []
-            return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv",
+            return lambda: write_partitioned(with_cleared(frame, touched), f"{out}/{name}", game_col="id", order=order, fmt="csv",
                                              files=files)
 
         run_writes([writer(name, frame) for name, frame in frames])
@@ -134,9 +142,9 @@ def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame,
         pairs = small_side(pairs.select("season", "team").distinct())
         clean = clean.join(pairs, ["season", "team"], "left_semi")
     counts = []
-    for name, frame in write_reports(clean, franchises, out):
+    for name, frame in write_reports(clean, franchises, out, pairs):
         path = f"{out}/{name}"
-        written = (spark.read.option("header", True).schema(csv_schema(frame)).csv(path)
+        written = (spark.read.option("header", True).schema(csv_schema(frame)).csv(path).where("id is not null")
                    .groupBy("season", "team").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), "season", "team", "row_count"))
         if pairs is not None:

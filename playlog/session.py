@@ -7,6 +7,7 @@ storage so that a lost executor never takes stored results with it.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +16,15 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app_name: str = "playlog",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
     """A session with the settings the jobs are tuned for.
 
     Adaptive execution coalesces small shuffles and splits skewed join
     partitions at run time; Arrow batches are kept small because web pages
-    are large rows.
+    are large rows.  The number of shuffle partitions is Spark's own unless given.
     """
     builder = (
         SparkSession.builder.master(master).appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -34,6 +34,8 @@ def build_session(master: str = "local[*]", app_name: str = "playlog",
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.ui.enabled", "false")
     )
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -70,6 +72,16 @@ def job_folder(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/playlog/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def store_folder(spark: SparkSession, name: str, inputs: str) -> str:
+    """The lasting folder of a job's store for one folder of inputs, under the shared checkpoint root.
+
+    A later run over the same inputs finds what earlier runs stored, and a restarted
+    stream its progress.
+    """
+    place = hashlib.sha256(inputs.rstrip("/").encode()).hexdigest()[:12]
+    return f"{checkpoint_root(spark)}/playlog/{name}-{place}"
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
 

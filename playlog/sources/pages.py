@@ -151,3 +151,19 @@ def schedule_links(schedule_pages: DataFrame, base: str = DEFAULT_ARCHIVE_BASE)
 def scheduled_copies(links: DataFrame) -> DataFrame:
     """Distinct (season, team, game_id, url) linked on any schedule page."""
     return links.select("season", "team", "game_id", "url").distinct()
+
+
+def schedule_addresses(franchises: DataFrame, schedule_pages: DataFrame) -> DataFrame:
+    """Schedule page address of every franchise and season, how often it was fetched, and whether usably.
+
+    Seasons are those of the fetched schedule pages; the few franchise codes are listed for each.
+    """
+    codes = sorted(row.code for row in franchises.select("code").distinct().collect())
+    wanted = schedule_pages.select("season").distinct().select(
+        "season", F.explode(F.array(*map(F.lit, codes)).cast("array<string>")).alias("team"))
+    fetched = schedule_pages.groupBy("url").agg(
+        F.count("*").alias("fetches"), F.max("fetched_at").alias("last_fetched_at"),
+        F.max((F.col("status") == 200) & F.col("html").isNotNull()).alias("usable"))
+    return wanted.withColumn("url", S.schedule_url("team", "season")).join(fetched, "url", "left").select(
+        "season", "team", "url", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetched_at",
+        F.coalesce("usable", F.lit(False)).alias("usable"))

@@ -55,6 +55,24 @@ def cluster_for_write(df: DataFrame, game_col: str = "game_id", order: Sequence[
             .drop("_files"))
 
 
+def with_cleared(df: DataFrame, touched: DataFrame | None) -> DataFrame:
+    """``df`` plus an empty row for every touched (season, team) pair that has no rows in it.
+
+    An overwrite replaces only partitions that get rows.  The empty row makes it replace
+    those that have become empty too; readers leave it out (``without_cleared``).
+    """
+    if touched is None:
+        return df
+    filled = df.select("season", "team").distinct()
+    return df.unionByName(touched.select("season", "team").join(filled, ["season", "team"], "left_anti"),
+                          allowMissingColumns=True)
+
+
+def without_cleared(df: DataFrame, filled_col: str = "game_id") -> DataFrame:
+    """Rows of a stored table without the empty ones that mark cleared partitions."""
+    return df.where(F.col(filled_col).isNotNull())
+
+
 def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
                       order: Sequence[str] = (), fmt: str = "parquet",
                       replace: str = "partitions", header: bool = True,

@@ -82,22 +82,20 @@ def distinct_lines_by_copy(lines: DataFrame, columns: list[str]) -> DataFrame:
 def newest_of_sources(*sources: DataFrame) -> DataFrame:
     """Per copy, the newest delivery among several sources (an earlier source wins a tie).
 
-    Exact repeated rows are removed before the shuffle (``distinct_lines_by_copy``),
-    then both choices are windows over the copy key alone, so the union is
-    shuffled once, on the copy key, and later windows over the same key
-    (repeats, fills, reports) reuse that partitioning.
+    The newest arrival of each copy is an aggregate that combines on the map side, so
+    older deliveries are dropped before any lines are gathered: what is then gathered
+    per copy (``distinct_lines_by_copy``) is one delivery, however often it was sent.
+    The result is partitioned on the copy key, which later windows over it reuse.
     """
     tagged = None
     for rank, lines in enumerate(sources):
         part = lines.select(*DELIVERY_COLUMNS).withColumn("_source", F.lit(rank))
         tagged = part if tagged is None else tagged.unionByName(part)
-    tagged = distinct_lines_by_copy(tagged, [c for c in DELIVERY_COLUMNS if c not in COPY_KEY] + ["_source"])
-    w = Window.partitionBy(*COPY_KEY)
-    newest = (tagged.withColumn("_newest", F.max("landed_at").over(w))
-              .where(F.col("landed_at") == F.col("_newest")))
-    return (newest.withColumn("_first_source", F.min("_source").over(w))
-            .where(F.col("_source") == F.col("_first_source"))
-            .drop("_newest", "_source", "_first_source"))
+    arrival = F.max(F.struct("landed_at", (-F.col("_source")).alias("order"))).alias("_newest")
+    newest = tagged.groupBy(*COPY_KEY).agg(arrival)
+    current = (tagged.join(newest, COPY_KEY)
+               .where((F.col("landed_at") == F.col("_newest.landed_at")) & (-F.col("_source") == F.col("_newest.order"))))
+    return distinct_lines_by_copy(current, [c for c in DELIVERY_COLUMNS if c not in COPY_KEY])
 
 
 def current_lines(raw_lines: DataFrame, landing_files: DataFrame | None) -> DataFrame:

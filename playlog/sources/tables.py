@@ -23,6 +23,11 @@ def landing_files(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "landing_files")
 
 
+def season_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files of whole seasons, in the form of ``landing_files``."""
+    return read_table(spark, folder, "season_files")
+
+
 def game_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "game_pages")
 

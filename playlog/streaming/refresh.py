@@ -29,7 +29,7 @@ from playlog.plans import pipeline as PL
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import run_writes, write_table
+from playlog.sources.sinks import run_writes, with_cleared, write_table
 
 
 class StoreRefresher:
@@ -45,18 +45,19 @@ class StoreRefresher:
         self.raw = ST.RawStore(spark, f"{self.root}/raw")
 
     def seed(self, raw_lines: DataFrame) -> None:
-        """Load already stored raw lines before the stream starts."""
-        self.refresh(ST.stored_deliveries(raw_lines))
+        """Load already stored raw lines before the stream first starts; a restart has them."""
+        if not self.raw.exists():
+            self.refresh(ST.stored_deliveries(raw_lines))
 
     def refresh(self, deliveries: DataFrame) -> None:
         touched = small_side(self.raw.upsert(deliveries))
         current = self.raw.read().join(touched, ["season", "team"], "left_semi")
-        PL.store_clean(current, self.franchises, self.root)
+        PL.store_clean(current, self.franchises, self.root, touched)
         clean = PL.read_clean(self.spark, self.root).join(touched, ["season", "team"], "left_semi")
         if self.reports:
-            PL.write_reports(clean, self.franchises, f"{self.root}/reports")
+            PL.write_reports(clean, self.franchises, f"{self.root}/reports", touched)
         if self.standings:
-            table = G.season_standings(G.final_scores(clean))
+            table = with_cleared(G.season_standings(G.final_scores(clean)), touched)
             (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("season", "team").parquet(f"{self.root}/standings"))
 
@@ -68,7 +69,7 @@ class StoreRefresher:
             T.StructField("points_for", T.LongType()), T.StructField("points_against", T.LongType()),
             T.StructField("avg_margin", T.DoubleType()), T.StructField("win_pct", T.DoubleType()),
             T.StructField("season", T.StringType()), T.StructField("team", T.StringType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/standings").select(
+        return self.spark.read.schema(schema).parquet(f"{self.root}/standings").where("games is not null").select(
             "season", "team", "games", "wins", "losses", "ties", "points_for", "points_against",
             "avg_margin", "win_pct")
 
