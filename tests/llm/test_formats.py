@@ -103,7 +103,7 @@ def test_transducer_equals_the_library(spark, texts):
         assert rows[i].decoded == (text or "")
     rng = random.Random(9)
     for _ in range(2000):
-        word = "".join(rng.choices("etaonrishdlé漢'. \n\t0", k=rng.randint(1, 25)))
+        word = "".join(rng.choices("etaonrishdlé漢'.,_ \n\t0", k=rng.randint(1, 25)))
         assert ranks.encode(word).tolist() == library.encode_ordinary(word)
 
 
