@@ -14,9 +14,8 @@ from __future__ import annotations
 import base64
 import codecs
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import batched
 from os.path import commonprefix
 
 import numpy as np
@@ -27,13 +26,13 @@ from pyspark.sql import functions as F
 from playlog.llm.split_text import PieceCache, matches, pieces
 
 NEVER = 1 << 62
-MOST_STATES = 1 << 18
+MOST_STATES = 1 << 17
 TOKENS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 512
 
 
 class ByteBpe:
-    """Encoder and decoder for one rank file (base64 token and rank per line)."""
+    """Encoder for the tokens and ranks of one vocabulary."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
@@ -130,22 +129,47 @@ class ByteBpe:
         """Token ids of a text; none for null or empty."""
         return np.frombuffer(b"".join(map(self._pieces.__getitem__, pieces(text or ""))), np.int32)
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+
+class TokenBytes:
+    """The bytes of all tokens in one array, for decoding."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self._lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._lengths[list(ranks.values())] = list(map(len, ranks))
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        self._bytes = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
+
+    def decode(self, ids: np.ndarray) -> Iterator[str]:
         """The text of a token stream, in parts, as soon as its characters are complete.
 
         Bytes that are not UTF-8 become replacement characters.
         """
         decoder = codecs.getincrementaldecoder("utf-8")("replace")
-        for block in batched(ids, TOKENS_AT_ONCE):
-            yield decoder.decode(b"".join([self.tokens[token] for token in block]))
+        for at in range(0, len(ids), TOKENS_AT_ONCE):
+            block = ids[at:at + TOKENS_AT_ONCE]
+            lengths = self._lengths[block]
+            ends = np.cumsum(lengths)
+            places = np.repeat(self._starts[block] - ends + lengths, lengths) + np.arange(ends[-1])
+            yield decoder.decode(self._bytes[places].tobytes())
         yield decoder.decode(b"", final=True)
 
 
+def read_ranks(path: str) -> dict[bytes, int]:
+    """Tokens and ranks of a rank file: a base64 token and its rank per line."""
+    with open(path, "rb") as lines:
+        return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+
+
+@lru_cache(maxsize=2)
+def load_token_bytes(path: str) -> TokenBytes:
+    """The decoder of a rank file, kept for all tasks of a worker."""
+    return TokenBytes(read_ranks(path))
+
+
 @lru_cache(maxsize=2)
 def load_ranks(path: str) -> ByteBpe:
     """The encoder of a rank file, kept for all tasks of a worker."""
-    with open(path, "rb") as lines:
-        return ByteBpe({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)})
+    return ByteBpe(read_ranks(path))
 
 
 def rank_file(folder: str | None = None) -> str:
@@ -176,11 +200,12 @@ def encode_texts(docs: DataFrame, ranks_path: str, id_col: str = "doc_id", text:
 def decode_texts(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """Add ``decoded``, the text of ``ids``, to rows of ``(id, ids)``; null ids give an empty text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = load_ranks(ranks_path)
+        decoder = load_token_bytes(ranks_path)
         for whole in batches:
             for at in range(0, whole.num_rows, ROWS_AT_ONCE):
                 batch = whole.slice(at, ROWS_AT_ONCE)
-                texts = ["".join(encoder.decode(ids or ())) for ids in batch.column("ids").to_pylist()]
+                rows = (ids.values.to_numpy() if ids.is_valid else np.zeros(0, np.int32) for ids in batch.column("ids"))
+                texts = ["".join(decoder.decode(ids)) for ids in rows]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], ["id", "ids", "decoded"])
 
     return encoded.select("id", "ids").mapInArrow(run, "id long, ids array<int>, decoded string")
