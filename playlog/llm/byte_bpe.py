@@ -104,7 +104,9 @@ class ByteBpe:
         following.append((complete, b""))
         emitted = commonprefix([path for path, _ in following]) if len(following) > 1 else complete
         shared = len(emitted)
-        target = (emitted[-1] if emitted else last, tuple([(path[shared:], begun) for path, begun in following]))
+        if shared:
+            last, following = emitted[-1], [(path[shared:], begun) for path, begun in following]
+        target = (last, tuple(following))
         number = self._numbers.get(target)
         if number is None:
             number = self._numbers[target] = len(self._states)
