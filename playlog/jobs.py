@@ -24,7 +24,7 @@ from playlog.plans import ratings as RT
 from playlog.plans import reports as R
 from playlog.plans import similarity as SIM
 from playlog.schemas import COPY_KEY, LINE_FIELDS
-from playlog.session import job_folder, store_folder
+from playlog.session import job_folder, stage, store_folder
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
@@ -54,11 +54,23 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return C.kept_plays(annotated_plays(spark, folder))
 
 
-def all_seasons(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed plays of every kept copy, densely played seasons that landed as files of their own included."""
+def all_current_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Each copy's newest delivery, densely played seasons that landed as files of their own included."""
     landing = TB.landing_files(spark, folder).unionByName(TB.season_files(spark, folder))
-    lines = ST.current_lines(TB.raw_lines(spark, folder), landing)
-    return C.kept_plays(C.annotate_plays(lines, TB.franchises(spark, folder)))
+    return ST.current_lines(TB.raw_lines(spark, folder), landing)
+
+
+def all_seasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed plays of every kept copy of ``all_current_raw``."""
+    return C.kept_plays(C.annotate_plays(all_current_raw(spark, folder), TB.franchises(spark, folder)))
+
+
+def season_team_names(spark: SparkSession, folder: str) -> DataFrame:
+    return D.season_team_names(all_current_raw(spark, folder), TB.franchises(spark, folder))
+
+
+def four_factors(spark: SparkSession, folder: str) -> DataFrame:
+    return PP.four_factors(all_seasons(spark, folder))
 
 
 def free_throw_rates(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,6 +133,18 @@ def page_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return P.page_rejects(TB.game_pages(spark, folder))
 
 
+def player_directory(spark: SparkSession, folder: str) -> DataFrame:
+    return P.player_directory(TB.game_pages(spark, folder))
+
+
+def page_store_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare the lines of fetched pages with the stored logs of the same games."""
+    extracted = stage(P.extract_page_rows(TB.game_pages(spark, folder)), "page-rows")
+    pages = stage(ST.merge_raw_store(P.ingested_lines(extracted), None), "page-lines")
+    stored = stage(ST.merge_raw_store(TB.raw_lines(spark, folder), TB.landing_files(spark, folder)), "stored-lines")
+    return D.page_store_agreement(pages, stored)
+
+
 def refetch_queue(spark: SparkSession, folder: str) -> DataFrame:
     return P.refetch_queue(TB.game_pages(spark, folder))
 
@@ -243,6 +267,16 @@ def export_reports(spark: SparkSession, folder: str, pairs: DataFrame | None = N
     return PL.export_reports(spark, PL.read_clean(spark, root), franchises, f"{root}/reports", replaced)
 
 
+def resume_team_seasons(spark: SparkSession, folder: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Take in scheduled games that are not stored yet, then rewrite the reports of their team-seasons.
+
+    ``pairs`` limits the run to some (season, team) pairs; the reports of all others stay.
+    """
+    stored = ST.merge_raw_store(TB.raw_lines(spark, folder), TB.landing_files(spark, folder))
+    return PL.resume_team_seasons(spark, P.schedule_links(TB.schedule_pages(spark, folder)), stored, TB.game_pages(spark, folder),
+                                  TB.franchises(spark, folder), store_folder(spark, "resume_team_seasons", folder), pairs)
+
+
 def season_reports(spark: SparkSession, folder: str) -> DataFrame:
     return PL.season_reports(spark, TB.game_pages(spark, folder), TB.raw_lines(spark, folder),
                              TB.landing_files(spark, folder), TB.franchises(spark, folder),

@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playlog.functions import scalars as S
+from playlog.operators.dimension import small_side
+from playlog.plans.clean import drop_banners
 from playlog.schemas import COPY_KEY, LINE_FIELDS
 
 
@@ -55,3 +57,45 @@ def redelivery_diffs(deliveries: DataFrame) -> DataFrame:
     return (per_seq.withColumn("change_kind", kind).where(F.col("change_kind").isNotNull())
             .join(times, COPY_KEY)
             .select(*COPY_KEY, "seq", "old_landed_at", "new_landed_at", "change_kind"))
+
+
+def page_store_agreement(page_lines: DataFrame, stored_lines: DataFrame) -> DataFrame:
+    """How many lines agree between every fetched and every stored copy of the same game.
+
+    Lines meet by number and agree when all their fields do, nulls included.  Both inputs hold
+    each line of a copy once; both are read twice, so pass stored tables.
+    """
+    game = ["season", "game_id"]
+
+    def side(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        named = lines.select(*game, F.col("team").alias(f"{name}_team"), "seq", F.struct(*LINE_FIELDS).alias(name))
+        return named, named.groupBy(*game, f"{name}_team").agg(F.count("*").alias(f"{name}_lines"))
+
+    (pages, page_copies), (stored, stored_copies) = side(page_lines, "page"), side(stored_lines, "stored")
+    same = F.col("page").eqNullSafe(F.col("stored"))
+    pair = [*game, "page_team", "stored_team"]
+    met = pages.join(stored, [*game, "seq"]).groupBy(*pair).agg(F.count_if(same).alias("equal"), F.count_if(~same).alias("changed"))
+    return page_copies.join(stored_copies, game).join(met, pair, "left").na.fill(0, ["equal", "changed"]).select(
+        *pair, F.col("equal").alias("equal_lines"), F.col("changed").alias("changed_lines"),
+        (F.col("page_lines") - F.col("equal") - F.col("changed")).alias("page_only"),
+        (F.col("stored_lines") - F.col("equal") - F.col("changed")).alias("stored_only"))
+
+
+def season_team_names(lines: DataFrame, franchises: DataFrame) -> DataFrame:
+    """The names each franchise played under per season, former ones included, and in how many games.
+
+    A copy's header names both sides.  The team's own name is its location if that is one of them;
+    else it is the name that no franchise bears now, provided the other side's is a known location.
+    Copies of unknown teams and copies that name their team in neither way are left out.
+    """
+    header = F.min_by(F.struct(F.col("b").alias("away"), F.col("f").alias("home")), "seq")
+    copies = drop_banners(lines).groupBy(*COPY_KEY).agg(header.alias("header")).select(*COPY_KEY, "header.*")
+    teams = small_side(franchises.select(F.col("code").alias("team"), "location"))
+    known = franchises.select("location").distinct()
+    away, home = (small_side(known.select(F.col("location").alias(side), F.lit(True).alias(f"{side}_known"))) for side in ("away", "home"))
+    named = copies.join(teams, "team").join(away, "away", "left").join(home, "home", "left")
+    name = (F.when((F.col("away") == F.col("location")) | (F.col("home") == F.col("location")), F.col("location"))
+            .when(F.col("away_known") & F.col("home_known").isNull(), F.col("home"))
+            .when(F.col("home_known") & F.col("away_known").isNull(), F.col("away")))
+    return named.select("season", "team", "location", name.alias("name")).where(~S.is_blank("name")).groupBy("season", "team", "name").agg(
+        F.count("*").alias("games"), F.any_value(F.col("name") != F.col("location")).alias("is_former"))

@@ -7,6 +7,8 @@ Layout under a store root (a folder on shared storage):
 * ``rejects/clean/``     set-aside copies with their reason, by season and team
 * ``rejects/page/``      game page fetches that gave no rows
 * ``rejects/file/``      landed files that stopped mid-line
+* ``rejects/missing/``   scheduled games without any log, by season and team
+* ``taken/``             lines taken from pages for scheduled games that no stored log covers
 * ``reports/{name}/``    the six reports as CSV with a header, by season and team
 
 Writes replace only the team-seasons they touch (dynamic partition
@@ -20,10 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from playlog.functions import scalars as S
 from playlog.operators.dimension import small_side
 from playlog.plans import clean as C
 from playlog.plans import reports as R
 from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
+from playlog.session import stage
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
@@ -187,3 +191,42 @@ def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFr
     clean = read_clean(spark, root)
     write_reports(clean, franchises, f"{root}/reports")
     return R.margin_series(clean)
+
+
+def resume_team_seasons(spark: SparkSession, scheduled: DataFrame, stored_lines: DataFrame, game_pages: DataFrame,
+                        franchises: DataFrame, root: str, pairs: DataFrame | None = None) -> DataFrame:
+    """Bring team-seasons up to date from their schedules and rewrite their six reports.
+
+    ``scheduled`` lists game copies; ``pairs`` limits the run to some (season, team) pairs.  A
+    copy's lines come from ``stored_lines`` if they hold it, else from its page.  Lines taken from
+    pages stay in the store, so a later run parses only pages of games that are still open.
+    Returns ``(season, team, game_id, source, plays)`` for every scheduled copy of the pairs;
+    ``source`` is store, page or missing.
+    """
+    team_season = ["season", "team"]
+    if pairs is not None:
+        pairs = small_side(pairs.select(*team_season).distinct())
+        scheduled = scheduled.join(pairs, team_season, "left_semi")
+    wanted = stage(scheduled.select(*COPY_KEY).distinct(), "scheduled")
+    touched = wanted.select(*team_season).distinct() if pairs is None else pairs
+    stored = stage(stored_lines.join(wanted, COPY_KEY, "left_semi"), "scheduled-lines")
+    without_log = wanted.join(stored, COPY_KEY, "left_anti")
+
+    taken = ST.RawStore(spark, f"{root}/taken")
+    unread = without_log.join(taken.read(), COPY_KEY, "left_anti")
+    pages = game_pages.withColumn("game_id", S.game_id_from_href("url"))
+    extracted = stage(P.extract_page_rows(pages.join(unread, COPY_KEY, "left_semi")), "open-pages")
+    taken.upsert(P.ingested_lines(extracted))
+
+    from_pages = taken.read().join(without_log, COPY_KEY, "left_semi")
+    store_clean(stored.unionByName(from_pages), franchises, root, touched)
+    fetched = pages.select(*COPY_KEY, F.lit("no usable page").alias("reason")).distinct()
+    missing = without_log.join(from_pages, COPY_KEY, "left_anti").join(fetched, COPY_KEY, "left").na.fill("never fetched", ["reason"])
+    write_partitioned(with_cleared(missing, touched), f"{root}/rejects/missing")
+    clean = read_clean(spark, root).join(small_side(touched), team_season, "left_semi")
+    write_reports(clean, franchises, f"{root}/reports", touched)
+
+    source = stored.select(*COPY_KEY, F.lit("store").alias("source")).distinct().unionByName(
+        from_pages.select(*COPY_KEY, F.lit("page").alias("source")).distinct())
+    plays = clean.groupBy(*COPY_KEY).agg(F.count("*").alias("plays"))
+    return wanted.join(source, COPY_KEY, "left").join(plays, COPY_KEY, "left").na.fill({"source": "missing", "plays": 0})

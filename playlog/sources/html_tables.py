@@ -212,3 +212,11 @@ def table_anchors(html: str | None, table_id: str = "games") -> list[tuple[int,
     reader = read_table(html or "", table_id)
     return [(n, href, not "".join(parts).strip())
             for n, (href, parts) in enumerate(reader.anchors, start=1)]
+
+
+def play_links(html: str | None, table_id: str = "pbp") -> list[tuple[str, str]] | None:
+    """Distinct (href, text) of the anchors inside a game page's play table; None if the table has no rows."""
+    reader = read_table(html or "", table_id)
+    if not reader.rows:
+        return None
+    return list(dict.fromkeys((href, "".join(parts).strip()) for href, parts in reader.anchors if href))

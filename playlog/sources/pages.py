@@ -167,3 +167,33 @@ def schedule_addresses(franchises: DataFrame, schedule_pages: DataFrame) -> Data
     return wanted.withColumn("url", S.schedule_url("team", "season")).join(fetched, "url", "left").select(
         "season", "team", "url", F.coalesce("fetches", F.lit(0)).alias("fetches"), "last_fetched_at",
         F.coalesce("usable", F.lit(False)).alias("usable"))
+
+
+def _play_link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        found = batch["html"].map(html_tables.play_links)
+        usable = batch[found.notna()].drop(columns="html")
+        links = found[found.notna()]
+        yield usable.assign(hrefs=links.map(lambda pairs: [href for href, _ in pairs]),
+                            names=links.map(lambda pairs: [name for _, name in pairs]))
+
+
+def player_directory(pages: DataFrame) -> DataFrame:
+    """Players linked in play-by-play tables: every name an id was shown under, its games and first and last season.
+
+    Only the newest usable fetch of each game copy counts, as for its lines.  A page yields one
+    row with its distinct links, so choosing the fetch moves a few dozen links per copy.
+    """
+    fetched = pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull()).select(
+        "page_id", "season", "team", S.game_id_from_href("url").alias("game_id"), "fetched_at", "html")
+    links = spread_for_python(fetched, "page_id").mapInPandas(
+        _play_link_batches, "page_id long, season string, team string, game_id string, fetched_at timestamp_ntz, "
+                            "hrefs array<string>, names array<string>")
+    newest = links.groupBy("season", "team", "game_id").agg(
+        F.max_by(F.arrays_zip("hrefs", "names"), F.struct("fetched_at", "page_id")).alias("links"))
+    players = newest.select("season", "game_id", F.explode("links").alias("link")).where(
+        "startswith(link.hrefs, '/players/') and endswith(link.hrefs, '.html') and link.names <> ''")
+    games = players.groupBy(S.game_id_from_href("link.hrefs").alias("player_id"), F.col("link.names").alias("name"), "game_id").agg(
+        F.min("season").alias("first_season"), F.max("season").alias("last_season"))
+    return games.groupBy("player_id", "name").agg(
+        F.count("*").alias("games"), F.min("first_season").alias("first_season"), F.max("last_season").alias("last_season"))
