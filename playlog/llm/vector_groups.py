@@ -2,12 +2,15 @@
 
 Every distinct vector lies in the inverted list of its nearest coarse centroid and is
 stored there with a code: for each subspace, the nearest codeword of its residual.  A
-query vector probes every list that can hold a near neighbour, estimates distances by
+query vector probes the lists likely to hold a near neighbour, estimates distances by
 summing table entries per code, and compares the survivors exactly.
 
-Both steps lose nothing.  A vector at distance ``r`` can only lie in lists whose border
-with the query's own list is within ``r``; and the estimate is off by no more than the
-stored vector's own quantisation error.
+A neighbour at distance ``r`` lies in another list only if the step to it crosses the border
+between the two.  In ``d`` dimensions a step rarely points straight at a border: its part in
+that direction has a standard deviation of ``r / sqrt(d)``.  Lists whose border is within
+``DEVIATIONS`` of these are probed, so about one in a thousand of the farthest neighbours can
+be missed where a border lies in between, and none when ``d`` is small.  The estimates lose
+nothing: they are off by no more than the stored vector's own quantisation error.
 """
 
 from __future__ import annotations
@@ -27,6 +30,7 @@ SAMPLE_ROWS = 20_000
 SUBSPACES, CODEWORDS = 8, 64
 BLOCK = 512
 SLACK = 1e-4
+DEVIATIONS = 3
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -48,10 +52,11 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Quantiser:
-    """Coarse centroids, and codewords of the residuals for each subspace."""
+    """Coarse centroids, codewords of the residuals for each subspace, and how many dimensions residuals fill."""
 
     centroids: np.ndarray
     codewords: list[np.ndarray]
+    dimensions: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, seed: int = 11) -> Quantiser:
@@ -59,7 +64,9 @@ class Quantiser:
         centroids = _k_means(sample, lists, rng)
         residuals = sample - centroids[_distances(sample, centroids).argmin(axis=1)]
         parts = np.array_split(np.arange(sample.shape[1]), SUBSPACES)
-        return cls(centroids, [_k_means(residuals[:, part], CODEWORDS, rng) for part in parts if len(part)])
+        spread = residuals.T @ residuals
+        dimensions = np.trace(spread) ** 2 / max((spread ** 2).sum(), np.finfo(float).tiny)
+        return cls(centroids, [_k_means(residuals[:, part], CODEWORDS, rng) for part in parts if len(part)], max(dimensions, 1.0))
 
     def _parts(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.split(vectors, np.cumsum([c.shape[1] for c in self.codewords])[:-1], axis=1)
@@ -76,11 +83,12 @@ class Quantiser:
         return np.sqrt(sum(table[:, code] for table, code in zip(tables, codes.T)))
 
     def probes(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(home list, near)``: ``near[i, j]`` says that list ``j`` may hold a vector within ``radius``."""
+        """``(home list, near)``: ``near[i, j]`` says that list ``j`` is likely to hold any vector within ``radius``."""
+        reach = radius * min(1.0, DEVIATIONS / self.dimensions ** 0.5)
         squares = _distances(vectors, self.centroids)
         home = squares.argmin(axis=1)
         apart = np.sqrt(_distances(self.centroids[home], self.centroids))
-        return home, squares - squares.min(axis=1)[:, None] <= 2 * (radius + SLACK) * apart + SLACK
+        return home, squares - squares.min(axis=1)[:, None] <= 2 * (reach + SLACK) * apart + SLACK
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -136,7 +144,8 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
 
     The quantiser is fitted on a sample of at most ``SAMPLE_ROWS`` vectors; the number of
     lists is the square root of the number of distinct vectors, as far as the sample allows.
-    Every vector is indexed, and the sample affects speed only.
+    Every vector is indexed.  Links found are exact; a few between different vectors can be
+    missed (see above), never one between equal vectors.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))

@@ -13,7 +13,7 @@ from playlog.llm.chat import CONTROL, conversation_digests, escape, format_recor
 from playlog.llm.split_text import SPLIT_PATTERN
 from playlog.llm.token_files import read_tokens, write_sequences
 from playlog.llm.url_rules import judge_urls
-from playlog.llm.vector_groups import vector_groups
+from playlog.llm.vector_groups import Quantiser, vector_groups
 from playlog.llm.warc import read_archives, write_archives
 
 TEXTS = [None, "", " ", "  \n\n\n x", "it's  a\tb \n c\n\nd ", "Zürich 漢字 🙂🙂 <|endoftext|> x\0y", "a" * 300, "hello world\n" * 400,
@@ -145,3 +145,19 @@ def test_vector_groups_equal_all_pairs(spark):
     assert [rows[i] for i in range(len(unit))] == [(int(n) - 1, int(g)) for n, g in zip(near.sum(1), group)]
     assert all(rows[i] == (0, i) for i in range(len(unit), len(vectors)))
     assert vector_groups(frame.where("false")).count() == 0
+
+
+def test_probed_lists_hold_the_farthest_neighbours():
+    """Neighbours at just the limit cosine, the hardest to find, lie in a probed list in 99 of 100 cases where a border lies between."""
+    rng = np.random.default_rng(5)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    left = unit(rng.normal(size=(6000, 64)))
+    step = rng.normal(size=left.shape)
+    step = unit(step - (step * left).sum(1)[:, None] * left)
+    right = 0.95 * left + (1 - 0.95 ** 2) ** 0.5 * step
+    quantiser = Quantiser.fit(left, 80)
+    (home, near), (other, _) = (quantiser.probes(rows, 0.1 ** 0.5) for rows in (left, right))
+    apart = home != other
+    assert apart.sum() > 1000
+    assert near[np.arange(len(left)), other][apart].mean() >= 0.99
+    assert near.mean() < 0.5
