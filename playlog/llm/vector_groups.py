@@ -99,22 +99,32 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
-def _pack(rows: DataFrame, width: int) -> DataFrame:
-    """Rows ``(list, id, copies, vector)`` as blocks of up to ``BLOCK`` rows of one list."""
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in pieces of up to ``BLOCK`` rows."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BLOCK):
+            yield batch.slice(at, BLOCK)
+
+
+def _pack(rows: DataFrame) -> DataFrame:
+    """Rows ``(list, id, ...)`` as blocks of up to ``BLOCK`` rows of one list, each other column as the bytes of its values."""
+    names = [name for name in rows.columns if name != "list"]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            if not batch.num_rows:
+                continue
             lists = batch.column("list").to_numpy()
-            edges = np.append(np.flatnonzero(np.append(True, lists[1:] != lists[:-1])), len(lists)) if len(lists) else [0]
+            edges = np.append(np.flatnonzero(np.append(True, lists[1:] != lists[:-1])), len(lists))
             cuts = [(a, min(a + BLOCK, z)) for start, z in zip(edges, edges[1:]) for a in range(start, z, BLOCK)]
-            ids, copies = batch.column("id").to_numpy(), batch.column("copies").to_numpy()
-            vectors = _matrix(batch.column("vector"), width)
+            columns = [batch.column(name) for name in names]
+            values = [(c.flatten() if pa.types.is_list(c.type) else c).to_numpy(zero_copy_only=False).reshape(len(lists), -1) for c in columns]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([int(lists[a]) for a, _ in cuts], pa.int32()),
-                 *(pa.array([v[a:z].tobytes() for a, z in cuts], pa.binary()) for v in (ids, copies, vectors))],
-                ["list", "ids", "copies", "vectors"])
+                 *(pa.array([v[a:z].tobytes() for a, z in cuts], pa.binary()) for v in values)], ["list", *names])
 
     ordered = rows.repartition("list", F.pmod(F.xxhash64("id"), F.lit(8))).sortWithinPartitions("list", "id")
-    return ordered.mapInArrow(run, "list int, ids binary, copies binary, vectors binary")
+    return ordered.mapInArrow(run, ", ".join(["list int", *(f"{name} binary" for name in names)]))
 
 
 def _local_groups(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -164,31 +174,34 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
     quantiser = Quantiser.fit(points, max(1, min(int(count ** 0.5), len(points))))
     radius = float(np.sqrt(2 - 2 * least_cosine))
 
-    def place(every: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for whole in batches:
-                for at in range(0, whole.num_rows, BLOCK):
-                    batch = whole.slice(at, BLOCK)
-                    home, near = quantiser.probes(_unit(_matrix(batch.column("vector"), width)), radius)
-                    if every:
-                        row, lists = np.nonzero(near & (np.arange(near.shape[1]) >= home[:, None]))
-                    else:
-                        row, lists = np.arange(len(home)), home
-                    taken = batch.take(pa.array(row))
-                    yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), *taken.columns], ["list", *taken.schema.names])
-        return usable.mapInArrow(run, "list int, id long, copies long, vector array<double>")
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            points = _unit(_matrix(batch.column("vector"), width))
+            home = _distances(points, quantiser.centroids).argmin(axis=1)
+            codes, error = quantiser.codes(points - quantiser.centroids[home])
+            ends = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(home.astype(np.int32)), *batch.columns, pa.ListArray.from_arrays(ends, codes.astype(np.int8).ravel()), pa.array(error)],
+                ["list", *batch.schema.names, "codes", "error"])
+
+    def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _slices(batches):
+            home, near = quantiser.probes(_unit(_matrix(batch.column("vector"), width)), radius)
+            row, lists = np.nonzero(near & (np.arange(near.shape[1]) >= home[:, None]))
+            taken = batch.take(pa.array(row))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(lists.astype(np.int32)), *taken.columns, pa.array(home[row].astype(np.int32))], ["list", *taken.schema.names, "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, *blocks in zip(*(column.to_pylist() for column in batch.columns)):
-                a, n_a, b, n_b = (np.frombuffer(blocks[k], np.int64) for k in (0, 1, 3, 4))
-                x, y = (np.frombuffer(blocks[k]).reshape(-1, width) for k in (2, 5))
-                unit_x, unit_y = _unit(x), _unit(y)
-                codes, error = quantiser.codes(unit_y - quantiser.centroids[number])
+            for row in batch.to_pylist():
+                number = row["list"]
+                a, n_a, b, n_b = (np.frombuffer(row[name], np.int64) for name in ("id", "copies", "id2", "copies2"))
+                unit_x, unit_y = (_unit(np.frombuffer(row[name]).reshape(-1, width)) for name in ("vector", "vector2"))
+                codes = np.frombuffer(row["codes"], np.int8).reshape(len(b), -1)
                 estimated = quantiser.estimates(unit_x - quantiser.centroids[number], codes)
-                i, j = np.nonzero(estimated <= radius + SLACK + error)
-                home = _distances(unit_x, quantiser.centroids).argmin(axis=1)
-                once = (home[i] < number) | (a[i] < b[j])
+                i, j = np.nonzero(estimated <= radius + SLACK + np.frombuffer(row["error"]))
+                once = (np.frombuffer(row["home"], np.int32)[i] < number) | (a[i] < b[j])
                 i, j = i[once], j[once]
                 linked = np.einsum("ij,ij->i", unit_x[i], unit_y[j]) >= least_cosine
                 i, j = i[linked], j[linked]
@@ -198,9 +211,10 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
                 links = np.bincount(np.searchsorted(nodes, a[i]), n_b[j], len(nodes)) + np.bincount(np.searchsorted(nodes, b[j]), n_a[i], len(nodes))
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(group), pa.array(links.astype(np.int64))], ["id", "near", "n"])
 
-    stored, asking = _pack(place(False), width), _pack(place(True), width)
-    meetings = asking.alias("q").join(stored.alias("s"), "list").select(
-        "list", "q.ids", "q.copies", "q.vectors", F.col("s.ids").alias("ids2"), F.col("s.copies").alias("copies2"), F.col("s.vectors").alias("vectors2"))
+    columns = "id long, copies long, vector array<double>"
+    stored = _pack(usable.mapInArrow(store, f"list int, {columns}, codes array<tinyint>, error double"))
+    asking = _pack(usable.mapInArrow(probe, f"list int, {columns}, home int"))
+    meetings = asking.join(stored.withColumnsRenamed({name: name + "2" for name in ("id", "copies", "vector")}), "list")
     found = stage(meetings.mapInArrow(compare, "id long, near long, n long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(found, "id", "near").withColumnRenamed("node", "id")
