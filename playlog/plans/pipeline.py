@@ -178,9 +178,8 @@ def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFr
     extracted = P.extract_page_rows(game_pages).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         extracted.count()
-        deliveries = ST.combine_deliveries(ST.landed_deliveries(landing_files),
-                                           ST.stored_deliveries(raw_lines),
-                                           P.ingested_lines(extracted))
+        deliveries = (ST.landed_deliveries(landing_files).unionByName(ST.stored_deliveries(raw_lines))
+                      .unionByName(P.ingested_lines(extracted)))
         run_writes([lambda: write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page"),
                     lambda: write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file"),
                     lambda: ST.RawStore(spark, f"{root}/raw").upsert(deliveries)])

@@ -23,6 +23,11 @@ RAW_LINE_SCHEMA = T.StructType([
 DELIVERED_LINE_SCHEMA = T.StructType(
     RAW_LINE_SCHEMA.fields + [T.StructField("landed_at", T.TimestampNTZType())])
 
+# Stored beside each line: of deliveries that arrived at the same time, the one with the larger value is kept.
+PRECEDENCE = "precedence"
+STORED_LINE_SCHEMA = T.StructType(
+    DELIVERED_LINE_SCHEMA.fields + [T.StructField(PRECEDENCE, T.ArrayType(T.LongType()))])
+
 ELAPSED_TYPE = T.DecimalType(6, 1)
 
 CLEAN_COLUMNS = [

@@ -48,20 +48,20 @@ def newest_complete_files(landing: DataFrame) -> DataFrame:
                                            F.xxhash64("body").desc()])
 
 
-def explode_lines(files: DataFrame) -> DataFrame:
+def explode_lines(files: DataFrame, *kept: str) -> DataFrame:
     """One row per non-empty line after the header; seq is the 1-based line number.
 
     Fields split on commas with no quoting; absent or empty fields are null and
-    all other text, U+00A0 included, is kept exactly.
+    all other text, U+00A0 included, is kept exactly.  ``kept`` names columns of the file to repeat.
     """
-    lines = files.select("season", "team", "game_id", "landed_at",
+    lines = files.select("season", "team", "game_id", "landed_at", *kept,
                          F.posexplode(F.split(F.col("body"), LINE_BREAK, -1)).alias("pos", "line"))
     lines = lines.where((F.col("pos") > 0) & (F.col("line") != ""))
     fields = F.split(F.col("line"), ",", -1)
     return lines.select(
         "season", "team", "game_id", (F.col("pos") + 1).cast("int").alias("seq"),
         *[F.nullif(F.get(fields, i), F.lit("")).alias(name) for i, name in enumerate(LINE_FIELDS)],
-        "landed_at",
+        "landed_at", *kept,
     )
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from playlog.functions import scalars as S
 from playlog.operators.dimension import small_side
-from playlog.schemas import DEFAULT_ARCHIVE_BASE, LINE_FIELDS
+from playlog.schemas import DEFAULT_ARCHIVE_BASE, LINE_FIELDS, PRECEDENCE
 from playlog.session import spread_for_python
 from playlog.sources import html_tables
 
@@ -103,7 +103,8 @@ def ingested_lines(extracted: DataFrame) -> DataFrame:
               .select(F.col("_newest.page_id").alias("page_id")))
     rows = usable.join(small_side(chosen), "page_id", "left_semi")
     return rows.select("season", "team", S.game_id_from_href("url").alias("game_id"), "seq",
-                       *LINE_FIELDS, F.col("fetched_at").alias("landed_at"))
+                       *LINE_FIELDS, F.col("fetched_at").alias("landed_at"),
+                       F.array(F.lit(0).cast("long"), F.col("page_id")).alias(PRECEDENCE))
 
 
 def refetch_queue(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:

@@ -4,7 +4,9 @@ A *delivery* is every line of one game copy that arrived at one ``landed_at``.
 Both stored raw lines and landed files supply deliveries.  The store keeps,
 per copy, only the delivery with the latest ``landed_at``: whole copies are
 replaced, deliveries are never mixed, and merging the same inputs again or in
-another order of batches gives the same rows.
+another order of batches gives the same rows.  Of deliveries that arrived at the
+same time, a landed file goes before stored lines and those before a page; then the
+longer file or the later page.  The store keeps this precedence with the lines.
 """
 
 from __future__ import annotations
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.dimension import small_side
-from playlog.schemas import COPY_KEY, DELIVERED_LINE_SCHEMA, LINE_FIELDS
+from playlog.schemas import COPY_KEY, LINE_FIELDS, PRECEDENCE, STORED_LINE_SCHEMA
 from playlog.session import stage
 from playlog.sources import landing as landed
 from playlog.sources.sinks import file_counts, write_partitioned
@@ -23,12 +25,14 @@ DELIVERY_COLUMNS = [*COPY_KEY, "seq", *LINE_FIELDS, "landed_at"]
 
 def stored_deliveries(raw_lines: DataFrame) -> DataFrame:
     """Stored raw lines with exact repeated rows (same copy, arrival and seq) once."""
-    return raw_lines.select(*DELIVERY_COLUMNS).dropDuplicates([*COPY_KEY, "landed_at", "seq"])
+    lines = raw_lines.select(*DELIVERY_COLUMNS).dropDuplicates([*COPY_KEY, "landed_at", "seq"])
+    return lines.withColumn(PRECEDENCE, F.array(F.lit(1).cast("long")))
 
 
 def landed_deliveries(landing_files: DataFrame) -> DataFrame:
     """Lines of every complete landed file, one body per path and arrival."""
-    return landed.explode_lines(landed.complete_deliveries(landing_files))
+    precedence = F.array(F.lit(2).cast("long"), F.length("body").cast("long"), F.xxhash64("body"))
+    return landed.explode_lines(landed.complete_deliveries(landing_files).withColumn(PRECEDENCE, precedence), PRECEDENCE)
 
 
 def combine_deliveries(*sources: DataFrame) -> DataFrame:
@@ -52,15 +56,19 @@ def all_deliveries(raw_lines: DataFrame, landing_files: DataFrame | None) -> Dat
     """Every delivery from landed files and stored raw lines (a landed file wins a tie)."""
     stored = stored_deliveries(raw_lines)
     if landing_files is None:
-        return stored
+        return stored.select(*DELIVERY_COLUMNS)
     return combine_deliveries(landed_deliveries(landing_files), stored)
 
 
 def newest_delivery(deliveries: DataFrame) -> DataFrame:
-    """Per copy, the lines of the delivery with the latest landed_at."""
-    w = Window.partitionBy(*COPY_KEY)
-    return (deliveries.withColumn("_newest", F.max("landed_at").over(w))
-            .where(F.col("landed_at") == F.col("_newest")).drop("_newest")
+    """Per copy, the lines of the delivery with the latest landed_at, then the highest precedence.
+
+    The choice is an aggregate that combines on the map side, so a copy delivered very
+    often is never gathered in one task.
+    """
+    order = F.struct("landed_at", PRECEDENCE)
+    newest = deliveries.groupBy(*COPY_KEY).agg(F.max(order).alias("_newest"))
+    return (deliveries.join(newest, COPY_KEY).where(order.eqNullSafe(F.col("_newest"))).drop("_newest")
             .dropDuplicates([*COPY_KEY, "seq"]))
 
 
@@ -124,10 +132,14 @@ class RawStore:
         p = jvm.org.apache.hadoop.fs.Path(self.path)
         return p.getFileSystem(conf).exists(p)
 
-    def read(self) -> DataFrame:
+    def _stored(self) -> DataFrame:
         if not self.exists():
-            return self.spark.createDataFrame([], DELIVERED_LINE_SCHEMA)
-        return self.spark.read.schema(DELIVERED_LINE_SCHEMA).parquet(self.path).select(*DELIVERY_COLUMNS)
+            return self.spark.createDataFrame([], STORED_LINE_SCHEMA)
+        return self.spark.read.schema(STORED_LINE_SCHEMA).parquet(self.path)
+
+    def read(self) -> DataFrame:
+        """The lines of every copy's newest delivery."""
+        return self._stored().select(*DELIVERY_COLUMNS)
 
     def upsert(self, deliveries: DataFrame) -> DataFrame:
         """Merge ``deliveries`` in and return the touched (season, team) pairs.
@@ -138,13 +150,13 @@ class RawStore:
         before the overwrite, so the write never reads the files it replaces.
         A new store is written straight away.
         """
-        incoming = deliveries.select(*DELIVERY_COLUMNS)
+        incoming = deliveries.select(*DELIVERY_COLUMNS, PRECEDENCE)
         if not self.exists():
             write_partitioned(newest_delivery(incoming), self.path, order=["seq"],
                               files=file_counts(incoming))
             return self.read().select("season", "team").distinct()
         pairs = small_side(incoming.select("season", "team").distinct())
-        current = self.read().join(pairs, ["season", "team"], "left_semi")
-        merged = stage(newest_delivery(combine_deliveries(incoming, current)), "raw-merge")
+        current = self._stored().join(pairs, ["season", "team"], "left_semi")
+        merged = stage(newest_delivery(incoming.unionByName(current)), "raw-merge")
         write_partitioned(merged, self.path, order=["seq"])
         return merged.select("season", "team").distinct()

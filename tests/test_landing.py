@@ -21,6 +21,10 @@ def body_of(lines):
     return "\r\n".join(["A,B,C,D,E,F,Event", *[",".join(x) for x in lines]]) + "\r\n"
 
 
+def lines_of(deliveries):
+    return [tuple(row) for row in deliveries.select(ST.DELIVERY_COLUMNS).orderBy("seq").collect()]
+
+
 def test_round_trip(spark):
     t = dt.datetime(2024, 1, 2, 3, 4)
     files = spark.createDataFrame([("landing/2024/HOM/202401010HOM.csv", t, body_of(LINES))], LANDING_SCHEMA)
@@ -65,3 +69,15 @@ def test_merge_keeps_whole_newest_delivery(spark):
     assert {r.landed_at for r in merged} == {t + dt.timedelta(days=1)}
     only_raw = ST.merge_raw_store(raw, None).collect()
     assert sorted(r.seq for r in only_raw) == [2, 3, 4, 5]
+
+
+def test_equal_arrivals_are_kept_alike_in_any_order_of_batches(spark, tmp_path):
+    t = dt.datetime(2024, 1, 2)
+    path = "landing/2024/HOM/202401010HOM.csv"
+    short, long = (ST.landed_deliveries(spark.createDataFrame([(path, t, body_of(lines))], LANDING_SCHEMA)) for lines in (LINES[:4], LINES))
+    stored = ST.stored_deliveries(short.withColumn("b", short.a))
+    for name, batches in {"rising": (stored, short, long), "falling": (long, short, stored), "mixed": (short, long, stored, short)}.items():
+        store = ST.RawStore(spark, str(tmp_path / name))
+        for batch in batches:
+            store.upsert(batch)
+        assert lines_of(store.read()) == lines_of(long), name
