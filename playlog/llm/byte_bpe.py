@@ -37,14 +37,27 @@ class ByteBpe:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._open = {token[:n] for token in ranks for n in range(1, len(token))}
+        self._grow_tree()
         self._edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self._fits: dict[int, bool] = {}
         self._pieces = PieceCache(self._encode_piece)
         self._reset()
 
+    def _grow_tree(self) -> None:
+        """The prefix tree of all tokens: children by ``node << 8 | byte``, the token that ends at a node, and whether it goes on."""
+        self._children, self._ends, self._goes_on = {}, [None], bytearray(1)
+        for token, rank in self.ranks.items():
+            node = 0
+            for byte in token:
+                self._goes_on[node] = 1
+                node = self._children.setdefault(node << 8 | byte, len(self._ends))
+                if node == len(self._ends):
+                    self._ends.append(None)
+                    self._goes_on.append(0)
+            self._ends[node] = rank
+
     def _reset(self) -> None:
-        start = (None, (((), b""),))
+        start = (None, (((), 0),))
         self._states = [start]
         self._numbers = {start: 0}
         self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
@@ -77,35 +90,36 @@ class ByteBpe:
         """
         if len(self._fits) >= MOST_STATES:
             self._fits.clear()
-        rank, fit = self.ranks.get, True
-        right_parts = self._edge(right, 0)
-        for a, a_ends in self._edge(left, 1):
-            for b, b_ends in right_parts:
-                merged = rank(a + b)
-                if merged is not None and merged < a_ends and merged <= b_ends:
-                    fit = False
+        rank, right_parts = self.ranks.get, self._edge(right, 0)
+        fit = not any((merged := rank(a + b)) is not None and merged < a_ends and merged <= b_ends
+                      for a, a_ends in self._edge(left, 1) for b, b_ends in right_parts)
         self._fits[left << 32 | right] = fit
         return fit
 
     def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
         """Next state and emitted tokens, computed from the readings of ``state``."""
         last, readings = self._states[state]
-        rank, open_starts, fits = self.ranks.get, self._open, self._fits
-        letter, following, complete = bytes((byte,)), [], None
-        for path, begun in readings:
-            begun += letter
-            if complete is None and (token := rank(begun)) is not None:
+        children, ends, goes_on, fits = self._children, self._ends, self._goes_on, self._fits
+        following, complete = [], None
+        for path, node in readings:
+            node = children.get(node << 8 | byte)
+            if node is None:
+                continue
+            if complete is None and (token := ends[node]) is not None:
                 left = path[-1] if path else last
                 fit = fits.get(left << 32 | token) if left is not None else True
                 if fit or fit is None and self._fit(left, token):
                     complete = path + (token,)
-            if begun in open_starts:
-                following.append((path, begun))
-        following.append((complete, b""))
-        emitted = commonprefix([path for path, _ in following]) if len(following) > 1 else complete
+            if goes_on[node]:
+                following.append((path, node))
+        following.append((complete, 0))
+        if len(following) == 1:
+            emitted = complete
+        else:
+            emitted = commonprefix([path for path, _ in following]) if following[0][0] else ()
         shared = len(emitted)
         if shared:
-            last, following = emitted[-1], [(path[shared:], begun) for path, begun in following]
+            last, following = emitted[-1], [(path[shared:], node) for path, node in following]
         target = (last, tuple(following))
         number = self._numbers.get(target)
         if number is None:
