@@ -2,15 +2,13 @@
 
 Every distinct vector lies in the inverted list of its nearest coarse centroid and is
 stored there with a code: for each subspace, the nearest codeword of its residual.  A
-query vector probes the lists likely to hold a near neighbour, estimates distances by
-summing table entries per code, and compares the survivors exactly.
-
-A neighbour at distance ``r`` lies in another list only if the step to it crosses the border
-between the two.  In ``d`` dimensions a step rarely points straight at a border: its part in
-that direction has a standard deviation of ``r / sqrt(d)``.  Lists whose border is within
-``DEVIATIONS`` of these are probed, so about one in a thousand of the farthest neighbours can
-be missed where a border lies in between, and none when ``d`` is small.  The estimates lose
-nothing: they are off by no more than the stored vector's own quantisation error.
+query vector probes the lists whose border is near, estimates distances by summing table
+entries per code, and compares the survivors exactly.
+
+Both steps lose nothing.  Where two vectors within ``r`` of each other lie in different lists,
+the step between them crosses the border, so at least one of the two is within ``r / 2`` of it.
+Every vector probes all lists whose border is that near, and so one of the two finds the other.
+The estimates are off by no more than the stored vector's own quantisation error.
 """
 
 from __future__ import annotations
@@ -30,7 +28,6 @@ SAMPLE_ROWS = 20_000
 SUBSPACES, CODEWORDS = 8, 64
 BLOCK = 512
 SLACK = 1e-4
-DEVIATIONS = 3
 
 
 def _k_means(points: np.ndarray, k: int, rng: np.random.Generator, rounds: int = 8) -> np.ndarray:
@@ -52,11 +49,10 @@ def _distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class Quantiser:
-    """Coarse centroids, codewords of the residuals for each subspace, and how many dimensions residuals fill."""
+    """Coarse centroids, and codewords of the residuals for each subspace."""
 
     centroids: np.ndarray
     codewords: list[np.ndarray]
-    dimensions: float
 
     @classmethod
     def fit(cls, sample: np.ndarray, lists: int, seed: int = 11) -> Quantiser:
@@ -64,9 +60,7 @@ class Quantiser:
         centroids = _k_means(sample, lists, rng)
         residuals = sample - centroids[_distances(sample, centroids).argmin(axis=1)]
         parts = np.array_split(np.arange(sample.shape[1]), SUBSPACES)
-        spread = residuals.T @ residuals
-        dimensions = np.trace(spread) ** 2 / max((spread ** 2).sum(), np.finfo(float).tiny)
-        return cls(centroids, [_k_means(residuals[:, part], CODEWORDS, rng) for part in parts if len(part)], max(dimensions, 1.0))
+        return cls(centroids, [_k_means(residuals[:, part], CODEWORDS, rng) for part in parts if len(part)])
 
     def _parts(self, vectors: np.ndarray) -> list[np.ndarray]:
         return np.split(vectors, np.cumsum([c.shape[1] for c in self.codewords])[:-1], axis=1)
@@ -83,12 +77,14 @@ class Quantiser:
         return np.sqrt(sum(table[:, code] for table, code in zip(tables, codes.T)))
 
     def probes(self, vectors: np.ndarray, radius: float) -> tuple[np.ndarray, np.ndarray]:
-        """``(home list, near)``: ``near[i, j]`` says that list ``j`` is likely to hold any vector within ``radius``."""
-        reach = radius * min(1.0, DEVIATIONS / self.dimensions ** 0.5)
+        """``(home list, near)``: ``near[i, j]`` says that the border with list ``j`` is within half of ``radius``.
+
+        Of two vectors within ``radius`` of each other, at least one is near the other's list.
+        """
         squares = _distances(vectors, self.centroids)
         home = squares.argmin(axis=1)
         apart = np.sqrt(_distances(self.centroids[home], self.centroids))
-        return home, squares - squares.min(axis=1)[:, None] <= 2 * (reach + SLACK) * apart + SLACK
+        return home, squares - squares.min(axis=1)[:, None] <= (radius + SLACK) * apart + SLACK
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -99,6 +95,10 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
 
 
+def _lists(rows: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * rows.shape[1], rows.ravel())
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in pieces of up to ``BLOCK`` rows."""
     for batch in batches:
@@ -154,8 +154,7 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
 
     The quantiser is fitted on a sample of at most ``SAMPLE_ROWS`` vectors; the number of
     lists is the square root of the number of distinct vectors, as far as the sample allows.
-    Every vector is indexed.  Links found are exact; a few between different vectors can be
-    missed (see above), never one between equal vectors.
+    Every vector is indexed, and the sample affects speed only.
     """
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
@@ -177,20 +176,19 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
             points = _unit(_matrix(batch.column("vector"), width))
-            home = _distances(points, quantiser.centroids).argmin(axis=1)
+            home, near = quantiser.probes(points, radius)
             codes, error = quantiser.codes(points - quantiser.centroids[home])
-            ends = np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(home.astype(np.int32)), *batch.columns, pa.ListArray.from_arrays(ends, codes.astype(np.int8).ravel()), pa.array(error)],
-                ["list", *batch.schema.names, "codes", "error"])
+                [pa.array(home.astype(np.int32)), *batch.columns, _lists(codes.astype(np.int8)), pa.array(error),
+                 _lists(np.packbits(near, axis=1).view(np.int8))],
+                ["list", *batch.schema.names, "codes", "error", "near"])
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _slices(batches):
-            home, near = quantiser.probes(_unit(_matrix(batch.column("vector"), width)), radius)
-            row, lists = np.nonzero(near & (np.arange(near.shape[1]) >= home[:, None]))
-            taken = batch.take(pa.array(row))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(lists.astype(np.int32)), *taken.columns, pa.array(home[row].astype(np.int32))], ["list", *taken.schema.names, "home"])
+            near = batch.column("near").flatten().to_numpy().reshape(batch.num_rows, -1)
+            row, lists = np.nonzero(np.unpackbits(near.view(np.uint8), axis=1))
+            taken = batch.select(["id", "copies", "vector", "list"]).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([pa.array(lists.astype(np.int32)), *taken.columns], ["list", "id", "copies", "vector", "home"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +199,9 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
                 codes = np.frombuffer(row["codes"], np.int8).reshape(len(b), -1)
                 estimated = quantiser.estimates(unit_x - quantiser.centroids[number], codes)
                 i, j = np.nonzero(estimated <= radius + SLACK + np.frombuffer(row["error"]))
-                once = (np.frombuffer(row["home"], np.int32)[i] < number) | (a[i] < b[j])
+                home = np.frombuffer(row["home"], np.int32)[i]
+                asks_back = np.unpackbits(np.frombuffer(row["near"], np.uint8).reshape(len(b), -1), axis=1)[j, home] == 1
+                once = (home < number) | ~asks_back | ((home == number) & (a[i] < b[j]))
                 i, j = i[once], j[once]
                 linked = np.einsum("ij,ij->i", unit_x[i], unit_y[j]) >= least_cosine
                 i, j = i[linked], j[linked]
@@ -212,8 +212,9 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
                 yield pa.RecordBatch.from_arrays([pa.array(nodes), pa.array(group), pa.array(links.astype(np.int64))], ["id", "near", "n"])
 
     columns = "id long, copies long, vector array<double>"
-    stored = _pack(usable.mapInArrow(store, f"list int, {columns}, codes array<tinyint>, error double"))
-    asking = _pack(usable.mapInArrow(probe, f"list int, {columns}, home int"))
+    indexed = stage(usable.mapInArrow(store, f"list int, {columns}, codes array<tinyint>, error double, near array<tinyint>"), "indexed-vectors")
+    stored = _pack(indexed)
+    asking = _pack(indexed.mapInArrow(probe, f"list int, {columns}, home int"))
     meetings = asking.join(stored.withColumnsRenamed({name: name + "2" for name in ("id", "copies", "vector")}), "list")
     found = stage(meetings.mapInArrow(compare, "id long, near long, n long"), "vector-links")
     links = found.groupBy("id").agg(F.sum("n").alias("n"))

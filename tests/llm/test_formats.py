@@ -147,6 +147,20 @@ def test_vector_groups_equal_all_pairs(spark):
     assert vector_groups(frame.where("false")).count() == 0
 
 
+def test_links_between_dense_groups_are_found(spark):
+    """Two dense groups with lists of their own: every step from one to the other points straight at the border."""
+    rng = np.random.default_rng(8)
+    unit = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    centre, step = np.linalg.qr(rng.normal(size=(64, 2)))[0].T
+    centres = (centre, 0.96 * centre + (1 - 0.96 ** 2) ** 0.5 * step)
+    vectors = unit(np.concatenate([rng.normal(size=(900, 64)), *(c + rng.normal(scale=0.008, size=(300, 64)) for c in centres)]))
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    near = vectors @ vectors.T >= 0.95
+    assert near[900:1200, 1200:].sum() > 10_000
+    rows = {r.id: r.n_links for r in vector_groups(frame).collect()}
+    assert [rows[i] for i in range(len(vectors))] == (near.sum(1) - 1).tolist()
+
+
 def test_probed_lists_hold_the_farthest_neighbours():
     """Neighbours at just the limit cosine, the hardest to find, lie in a probed list in 99 of 100 cases where a border lies between."""
     rng = np.random.default_rng(5)
