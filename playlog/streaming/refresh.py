@@ -45,9 +45,12 @@ class StoreRefresher:
         self.raw = ST.RawStore(spark, f"{self.root}/raw")
 
     def seed(self, raw_lines: DataFrame) -> None:
-        """Load already stored raw lines before the stream first starts; a restart has them."""
-        if not self.raw.exists():
-            self.refresh(ST.stored_deliveries(raw_lines))
+        """Load the stored raw lines before the stream starts.
+
+        Every start does so: it completes what a stopped run left undone, takes in lines added
+        since, and changes nothing otherwise.
+        """
+        self.refresh(ST.stored_deliveries(raw_lines))
 
     def refresh(self, deliveries: DataFrame) -> None:
         touched = small_side(self.raw.upsert(deliveries))

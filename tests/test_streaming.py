@@ -9,6 +9,7 @@ from playlog import jobs
 from playlog.plans import games as G
 from playlog.plans import pipeline as PL
 from playlog.plans import reports as R
+from playlog.sources import store as ST
 from playlog.sources import tables as TB
 from playlog.streaming import refresh as SR
 
@@ -45,6 +46,20 @@ def test_incremental_equals_batch_and_replay_changes_nothing(spark, data_dir, fo
     assert rows_of_spark(again, want.columns) == rows_of_spark(want, want.columns)
 
 
+def test_seed_completes_a_stopped_run_and_takes_in_added_lines(spark, data_dir, scratch):
+    path = f"{data_dir}/sf0.001"
+    lines, franchises = TB.raw_lines(spark, path), TB.franchises(spark, path)
+    first = lines.select("season", "team").distinct().orderBy("season", "team").limit(1)
+    whole = SR.StoreRefresher(spark, f"{scratch}/whole", franchises, reports=False)
+    whole.seed(lines)
+    stopped = SR.StoreRefresher(spark, f"{scratch}/stopped", franchises, reports=False)
+    stopped.raw.upsert(ST.stored_deliveries(lines.join(first, ["season", "team"], "left_semi")))
+    stopped.seed(lines)
+    want, got = (PL.read_clean(spark, f"{scratch}/{name}") for name in ("whole", "stopped"))
+    assert want.count() > 0
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
 def test_page_stream_equals_batch_ingest(spark, data_dir):
     path = f"{data_dir}/sf0.001"
     streamed = jobs.stream_page_ingest(spark, path)
