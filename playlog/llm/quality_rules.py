@@ -27,7 +27,7 @@ def line_passes(line: Column) -> Column:
 
     It must end like a sentence, and at most a tenth of it may be symbols.
     """
-    symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
+    symbols = (F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))).cast("long")
     return (line.rlike(SENTENCE_END) & (10 * symbols <= F.length(line))
             & ~line.rlike(NAVIGATION) & ~line.rlike(BOILERPLATE))
 
@@ -79,7 +79,8 @@ def judge_documents(docs: DataFrame, text: str = "text", least_words: int = 10,
     duplicates = let(filled, lambda kept: (F.size(kept) - F.size(F.array_distinct(kept))).cast("long"))
     cleaned = F.array_join(F.filter(lines, line_passes), "\n")
     too_repetitive = 100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words")
-    lost = F.length(whole) - F.length("cleaned")
+    length = F.length(whole).cast("long")
+    lost = length - F.length("cleaned")
     return (
         docs.withColumn("_measured", measured)
         .withColumns({
@@ -91,6 +92,6 @@ def judge_documents(docs: DataFrame, text: str = "text", least_words: int = 10,
             "cleaned": cleaned,
         })
         .withColumn("base_failed", (F.col("n_words") < least_words) | too_repetitive)
-        .withColumn("kept", ~F.col("base_failed") & (100 * lost <= most_lost_percent * F.length(whole)))
+        .withColumn("kept", ~F.col("base_failed") & (100 * lost <= most_lost_percent * length))
         .drop("_measured")
     )

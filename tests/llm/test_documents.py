@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from playlog.llm import repeated_text
 from playlog.llm.components import connected_components
@@ -173,3 +174,10 @@ def test_mix_reaches_targets(spark):
     again = mix_sources(sizes.repartition(5), [3, 1, 2], 1.5).collect()
     assert sorted((r.id, r.takes) for r in again) == sorted((r.id, r.takes) for r in rows)
     assert mix_sources(sizes.where("false"), [3, 1, 2], 1.5).count() == 0
+
+
+def test_quality_of_a_very_long_text(spark):
+    """Percentages of 31 million characters exceed 32 bits."""
+    text = F.concat(F.lit("one two three four five six seven eight nine ten "), F.repeat(F.lit("a"), F.lit(31_000_000)), F.lit("."))
+    judged = judge_documents(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text")))
+    assert [r.kept for r in judged.select("kept").collect()] == [True]
