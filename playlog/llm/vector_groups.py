@@ -143,29 +143,8 @@ def _local_groups(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
         group = moved
 
 
-def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", least_cosine: float = 0.95) -> DataFrame:
-    """``(id, n_links, component_id)`` for every vector.
-
-    Two vectors link when their cosine in double precision is at least ``least_cosine``
-    (above 0).  Null, empty and zero vectors, vectors with null or non-finite components and
-    those whose length is not the most common one link with nothing.  Equal vectors are
-    compared once and counted as often as they occur; repeated rows count as further
-    vectors; an empty table gives an empty result.
-
-    The quantiser is fitted on a sample of at most ``SAMPLE_ROWS`` vectors; the number of
-    lists is the square root of the number of distinct vectors, as far as the sample allows.
-    Every vector is indexed, and the sample affects speed only.
-    """
-    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
-    sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
-    sound_rows = rows.where(sound).withColumn("value", F.sha2(F.to_json("vector"), 256))
-    classes = stage(sound_rows.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
-                                                    F.any_value("vector").alias("vector")), "distinct-vectors")
-    common = classes.groupBy(F.size("vector").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    members = rows.where(sound).select("id", F.sha2(F.to_json("vector"), 256).alias("value"))
-    if common is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component_id"))
-    width, count = common
+def _links(classes: DataFrame, width: int, count: int, least_cosine: float) -> DataFrame:
+    """``(id, near, n)``: links among the ``count`` distinct vectors of length ``width``, summed by id and block."""
     usable = classes.where(F.size("vector") == width).select("id", "copies", "vector")
     share = min(1.0, SAMPLE_ROWS / count)
     sample = usable.select("vector").sample(share, seed=3).limit(SAMPLE_ROWS).toArrow() if share < 1 else usable.select("vector").toArrow()
@@ -216,7 +195,33 @@ def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "emb
     stored = _pack(indexed)
     asking = _pack(indexed.mapInArrow(probe, f"list int, {columns}, home int"))
     meetings = asking.join(stored.withColumnsRenamed({name: name + "2" for name in ("id", "copies", "vector")}), "list")
-    found = stage(meetings.mapInArrow(compare, "id long, near long, n long"), "vector-links")
+    return stage(meetings.mapInArrow(compare, "id long, near long, n long"), "vector-links")
+
+
+def vector_groups(vectors: DataFrame, id_col: str = "vec_id", vector: str = "embedding", least_cosine: float = 0.95) -> DataFrame:
+    """``(id, n_links, component_id)`` for every vector.
+
+    Two vectors link when their cosine in double precision is at least ``least_cosine``
+    (above 0).  Null, empty and zero vectors and those with null or non-finite components link
+    with nothing, and vectors of different lengths not with each other.  Equal vectors are
+    compared once and counted as often as they occur; repeated rows count as further
+    vectors; an empty table gives an empty result.
+
+    For each length, a quantiser is fitted on a sample of at most ``SAMPLE_ROWS`` vectors; the
+    number of lists is the square root of the number of distinct vectors, as far as the sample
+    allows.
+    Every vector is indexed, and the sample affects speed only.
+    """
+    rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
+    sound = F.coalesce(F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))) & F.exists("vector", lambda x: x != 0), F.lit(False))
+    sound_rows = rows.where(sound).withColumn("value", F.sha2(F.to_json("vector"), 256))
+    classes = stage(sound_rows.groupBy("value").agg(F.min("id").alias("id"), F.count("*").alias("copies"),
+                                                    F.any_value("vector").alias("vector")), "distinct-vectors")
+    widths = classes.groupBy(F.size("vector").alias("width")).count().where("count > 1").orderBy("width").collect()
+    members = rows.where(sound).select("id", F.sha2(F.to_json("vector"), 256).alias("value"))
+    found = rows.sparkSession.createDataFrame([], "id long, near long, n long")
+    for width, count in widths:
+        found = found.unionByName(_links(classes, width, count, least_cosine))
     links = found.groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(found, "id", "near").withColumnRenamed("node", "id")
     described = classes.select("value", "id", "copies").join(links, "id", "left").join(groups, "id", "left").select(

@@ -161,6 +161,13 @@ def test_links_between_dense_groups_are_found(spark):
     assert [rows[i] for i in range(len(vectors))] == (near.sum(1) - 1).tolist()
 
 
+def test_vectors_of_every_length_are_searched(spark):
+    vectors = [[1.0, 0.0, 0.0], [1.0, 0.1, 0.0], [0.0, 0.0, 1.0], [1.0, 0.0], [1.0, 0.1], [1.0]]
+    frame = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<double>")
+    rows = {r.id: (r.n_links, r.component_id) for r in vector_groups(frame).collect()}
+    assert rows == {0: (1, 0), 1: (1, 0), 2: (0, 2), 3: (1, 3), 4: (1, 3), 5: (0, 5)}
+
+
 def test_probed_lists_hold_the_farthest_neighbours():
     """Neighbours at just the limit cosine, the hardest to find, lie in a probed list in 99 of 100 cases where a border lies between."""
     rng = np.random.default_rng(5)
