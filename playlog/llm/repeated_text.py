@@ -189,7 +189,8 @@ def _indexed(forms: DataFrame, least: int) -> DataFrame:
     return placed.groupBy("shard").applyInArrow(run, "doc long, start long, length long")
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", least: int = 100) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text", least: int = 100,
+                   whole_characters: bool = False) -> DataFrame:
     """``(id, n_bytes, n_removed, n_spans, kept)`` for every document.
 
     A byte of a text in UTF-8 is removed if a string of ``least`` bytes that covers it also
@@ -197,7 +198,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
     Matches never cross documents and are judged on the texts as given.  ``kept`` holds the
     remaining bytes; ``n_spans`` counts the removed runs.  Null and empty texts have no
     bytes; rows that share an id and a text lose the same bytes; an empty table gives an
-    empty result.  ``least`` must exceed the anchor length.
+    empty result.  ``least`` must exceed the anchor length.  With ``whole_characters``, what a
+    removed run leaves of a character that it cuts in half goes too.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text).alias("text"))
     compared = stage(_compare(_cut(rows, least)), "stretches")
@@ -222,7 +224,10 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                             kept.append(data[end:start])
                             spans += 1
                         end = max(end, stop)
-                    kept = b"".join([*kept, data[end:]])
+                    kept.append(data[end:])
+                    if whole_characters and spans:
+                        kept = [piece.decode(errors="ignore").encode() for piece in kept]
+                    kept = b"".join(kept)
                     results.append((len(data), len(data) - len(kept), spans, kept))
                 counts = zip(*results) if results else ((), (), (), ())
                 arrays = [pa.array(v, kind) for v, kind in zip(counts, (pa.int64(), pa.int64(), pa.int64(), pa.binary()))]
