@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from playlog.llm import byte_bpe
 from playlog.llm.mixing import document_size, mix_sources
+from playlog.llm.part_codes import compress_vectors
 from playlog.llm.quality_rules import judge_documents
 from playlog.llm.repeated_text import remove_repeats
+from playlog.llm.shared_passages import remove_shared_passages
 from playlog.llm.simhash import simhash_groups
 from playlog.llm.token_files import read_tokens, write_sequences
 from playlog.llm.url_rules import judge_urls
@@ -92,3 +94,15 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return read_tokens(index).select(
         F.col("id").alias("doc_id"), "start", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.crc32("tokens").alias("ids_crc32"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen-byte codes of all embeddings and what the codes leave out, also summed by label."""
+    return compress_vectors(read_table(spark, folder, "embeddings")).select(
+        F.col("id").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.col("codebooks").alias("codebooks_sha256"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without passages of 50 words that an earlier document holds."""
+    return remove_shared_passages(read_table(spark, folder, "documents")).select(
+        F.col("id").alias("doc_id"), "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
