@@ -9,7 +9,6 @@ folder named by ``spark.checkpoint.dir`` and return what they stored, read back.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,6 +96,11 @@ def deliveries(spark: SparkSession, folder: str) -> DataFrame:
     return ST.all_deliveries(TB.raw_lines(spark, folder), TB.landing_files(spark, folder))
 
 
+def parsed_pages(spark: SparkSession, folder: str) -> P.ParsedPages:
+    """The lasting store of parsed game pages that all jobs over one folder share."""
+    return P.ParsedPages(spark, store_folder(spark, "parsed_pages", folder))
+
+
 # --- ingestion and storage --------------------------------------------------------------------
 
 def land_raw_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,13 +123,9 @@ def ingest_game_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the play-by-play table of each copy's latest usable fetch into a raw store."""
     pages = TB.game_pages(spark, folder)
     root = job_folder(spark, "ingest_game_pages")
-    extracted = P.extract_page_rows(pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        extracted.count()
-        run_writes([lambda: write_table(P.page_rejects(pages, extracted), f"{root}/rejects/page"),
-                    lambda: ST.RawStore(spark, f"{root}/raw").upsert(P.ingested_lines(extracted))])
-    finally:
-        extracted.unpersist()
+    extracted = parsed_pages(spark, folder).rows(pages)
+    run_writes([lambda: write_table(P.page_rejects(pages, extracted), f"{root}/rejects/page"),
+                lambda: ST.RawStore(spark, f"{root}/raw").upsert(P.ingested_lines(extracted))])
     return ST.RawStore(spark, f"{root}/raw").read().select(*COPY_KEY, "seq", *LINE_FIELDS)
 
 
@@ -139,7 +139,7 @@ def player_directory(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_store_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """Compare the lines of fetched pages with the stored logs of the same games."""
-    extracted = stage(P.extract_page_rows(TB.game_pages(spark, folder)), "page-rows")
+    extracted = parsed_pages(spark, folder).rows(TB.game_pages(spark, folder))
     pages = stage(ST.merge_raw_store(P.ingested_lines(extracted), None), "page-lines")
     stored = stage(ST.merge_raw_store(TB.raw_lines(spark, folder), TB.landing_files(spark, folder)), "stored-lines")
     return D.page_store_agreement(pages, stored)
@@ -280,7 +280,7 @@ def resume_team_seasons(spark: SparkSession, folder: str, pairs: DataFrame | Non
 def season_reports(spark: SparkSession, folder: str) -> DataFrame:
     return PL.season_reports(spark, TB.game_pages(spark, folder), TB.raw_lines(spark, folder),
                              TB.landing_files(spark, folder), TB.franchises(spark, folder),
-                             job_folder(spark, "season_reports"))
+                             job_folder(spark, "season_reports"), parsed_pages(spark, folder))
 
 
 # --- checkpoint pickers ---------------------------------------------------------------------------

@@ -43,44 +43,6 @@ def last_per_key(df: DataFrame, keys: Sequence, order: Sequence) -> DataFrame:
     return first_per_key(df, keys, descending)
 
 
-def drop_repeats(df: DataFrame, keys: Sequence, fields: Sequence[str], order: Sequence) -> DataFrame:
-    """Keep the first of each group of rows equal in ``fields`` within a key.
-
-    Nulls compare equal.  The earliest row in ``order`` survives, so the result
-    does not depend on how the input is partitioned.
-    """
-    w = Window.partitionBy(*_cols(keys), *_cols(fields)).orderBy(*_cols(order))
-    return df.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
-def forward_fill(value: Column, keys: Sequence, order: Sequence, default=None) -> Column:
-    """The latest non-null ``value`` at or before each row, else ``default``."""
-    filled = F.last(value, ignorenulls=True).over(running(keys, order))
-    return filled if default is None else F.coalesce(filled, F.lit(default))
-
-
-def number_rows(df: DataFrame, keys: Sequence, order: Sequence, name: str = "pos") -> DataFrame:
-    """Number each key's rows from 1 in ``order``."""
-    w = Window.partitionBy(*_cols(keys)).orderBy(*_cols(order))
-    return df.withColumn(name, F.row_number().over(w))
-
-
-def ranked_distinct_union(branches: Sequence[DataFrame], content: Sequence[str],
-                          order_within: Sequence, branch_col: str = "branch") -> DataFrame:
-    """UNION DISTINCT of several inputs that remembers where each row came from.
-
-    Each input gets its position in ``branches`` as ``branch_col``.  Rows equal
-    in every ``content`` column appear once, from the lowest branch (then the
-    lowest ``order_within``).
-    """
-    tagged = None
-    for i, branch in enumerate(branches):
-        part = branch.withColumn(branch_col, F.lit(i))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    w = Window.partitionBy(*_cols(content)).orderBy(F.col(branch_col), *_cols(order_within))
-    return tagged.withColumn("_rank", F.row_number().over(w)).where("_rank = 1").drop("_rank")
-
-
 def row_before_first_match(df: DataFrame, keys: Sequence, order: Sequence, match: Column) -> DataFrame:
     """Per key, the row just before the first row where ``match`` holds.
 

@@ -157,8 +157,7 @@ def fill_score(raw: DataFrame, franchises: DataFrame) -> DataFrame:
 
 def removed_duplicates(raw: DataFrame) -> DataFrame:
     """Per copy, the lines the first-occurrence rule removes, and how many of them are plays."""
-    lines = drop_banners(raw.select(*COPY_KEY, "seq", *LINE_FIELDS))
-    repeats = repeat_flag(lines).where(F.col("_repeat"))
+    repeats = repeat_flag(raw.select(*COPY_KEY, "seq", *LINE_FIELDS)).where(F.col("_repeat"))
     return (repeats.groupBy(*COPY_KEY)
             .agg(F.count(F.lit(1)).alias("removed"),
                  F.count(F.when(~F.coalesce(F.col("a") == "Time", F.lit(False)), 1)).alias("play_lines")))

@@ -65,14 +65,17 @@ def margin_shapes(clean: DataFrame) -> DataFrame:
 
 
 def game_shape_clusters(clean: DataFrame, families: int = 6, seed: int = 7) -> DataFrame:
-    """Families of copies whose margin paths look alike (k-means on the eight-point shape)."""
+    """Families of copies whose margin paths look alike (k-means on the eight-point shape).
+
+    There are fewer families where the games have fewer distinct shapes.
+    """
     shapes = margin_shapes(clean)
     cols = [f"m{i}" for i in range(len(SHAPE_POINTS))]
     shape = F.array(*[F.col(c).cast("int") for c in cols]).alias("shape")
     if shapes.isEmpty():
         return shapes.select(*COPY_KEY, F.lit(0).alias("family"), shape)
     vectors = VectorAssembler(inputCols=cols, outputCol="features").transform(shapes)
-    model = KMeans(k=families, seed=seed, maxIter=40).fit(vectors)
+    model = KMeans(k=families, seed=seed, maxIter=40, solver="row").fit(vectors)
     clustered = model.transform(vectors)
     return clustered.select(*COPY_KEY, F.col("prediction").cast("int").alias("family"), shape)
 

@@ -8,6 +8,7 @@ Layout under a store root (a folder on shared storage):
 * ``rejects/page/``      game page fetches that gave no rows
 * ``rejects/file/``      landed files that stopped mid-line
 * ``rejects/missing/``   scheduled games without any log, by season and team
+* ``pages/``             rows of parsed game pages, unless another store of them is named
 * ``taken/``             lines taken from pages for scheduled games that no stored log covers
 * ``reports/{name}/``    the six reports as CSV with a header, by season and team
 
@@ -17,7 +18,6 @@ overwrite), so a rerun over the same input leaves the stored data unchanged.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,11 +27,11 @@ from playlog.operators.dimension import small_side
 from playlog.plans import clean as C
 from playlog.plans import reports as R
 from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
-from playlog.session import stage
+from playlog.session import path_exists, stage
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import file_counts, run_writes, with_cleared, write_partitioned, write_table
+from playlog.sources.sinks import file_counts, run_writes, write_partitioned, write_table
 
 CLEAN_SCHEMA = T.StructType([
     T.StructField("season", T.StringType()), T.StructField("team", T.StringType()),
@@ -53,49 +53,35 @@ REPORTS = ["plays_report", "score_timeline", "quarter_checkpoints", "quarter_mar
            "midquarter_checkpoints", "margin_series"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 def read_clean(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/clean"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], CLEAN_SCHEMA)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS).where("game_id is not null")
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def read_clean_rejects(spark: SparkSession, root: str) -> DataFrame:
     path = f"{root}/rejects/clean"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], REJECT_SCHEMA)
-    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*COPY_KEY, "reason").where("game_id is not null")
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).select(*COPY_KEY, "reason")
 
 
 def pairs_to_replace(spark: SparkSession, raw: DataFrame, root: str) -> DataFrame | None:
     """(season, team) pairs of ``raw`` if ``root`` already holds clean plays; None for a new store."""
-    return raw.select("season", "team").distinct() if _exists(spark, f"{root}/clean") else None
+    return raw.select("season", "team").distinct() if path_exists(spark, f"{root}/clean") else None
 
 
 def store_clean(raw: DataFrame, franchises: DataFrame, root: str, touched: DataFrame | None = None) -> None:
     """Clean ``raw`` and store the plays and the set-aside copies of its team-seasons.
 
     ``touched`` names (season, team) pairs whose earlier results go even if no new ones come.
-
-    The annotated plays are persisted (memory and disk, recomputable from
-    lineage if an executor is lost) so that plays and rejects come from one
-    cleaning pass.
+    The annotated plays are staged, so that plays and rejects come from one cleaning pass.
     """
-    annotated = C.annotate_plays(raw, franchises).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = file_counts(annotated)
-        run_writes([lambda: write_partitioned(with_cleared(C.kept_plays(annotated), touched), f"{root}/clean", order=["seq"],
-                                              files=files),
-                    lambda: write_partitioned(with_cleared(C.rejected_copies(annotated), touched), f"{root}/rejects/clean",
-                                              files=files)])
-    finally:
-        annotated.unpersist()
+    annotated = stage(C.annotate_plays(raw, franchises), "annotated-plays")
+    files = file_counts(annotated)
+    run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"], files=files, touched=touched),
+                lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean", files=files, touched=touched)])
 
 
 def report_frames(clean: DataFrame, franchises: DataFrame) -> dict[str, DataFrame]:
@@ -113,25 +99,24 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str,
                   touched: DataFrame | None = None) -> list[tuple[str, DataFrame]]:
     """Write the six reports of ``clean`` as CSV per season and team; returns (name, frame) pairs.
 
-    ``clean`` is shuffled on the copy key once and kept (memory, then disk) for
-    the six writes: every report window is partitioned by the copy key, so
-    each report then needs only the shuffle of its own write.  Each file holds
-    whole copies sorted by pos, so reading a file back gives the rows in order.
+    All six are picked from one staged table of plays with their order and flags, so no window
+    over the plays is computed twice.  Most reports read only the few rows that their flags mark.
+    Each file holds whole copies sorted by pos, so reading a file back gives the rows in order.
     """
-    shared = clean.repartition(*COPY_KEY).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        files = file_counts(shared)
-        frames = list(report_frames(shared, franchises).items())
+    plays = stage(R.flag_plays(clean), "flagged-plays")
+    files = file_counts(plays)
+    frames = report_frames(plays, franchises)
+    marks = {"plays_report": [], "score_timeline": R.TIMELINE_BRANCHES, "quarter_checkpoints": R.QUARTER_BRANCHES,
+             "midquarter_checkpoints": R.MIDQUARTER_BRANCHES, "margin_series": R.MIDQUARTER_BRANCHES}
 
-        def writer(name: str, frame: DataFrame):
-            order = ["pos"] if "pos" in frame.columns else []
-            return lambda: write_partitioned(with_cleared(frame, touched), f"{out}/{name}", game_col="id", order=order, fmt="csv",
-                                             files=files)
+    def writer(name: str, frame: DataFrame):
+        order = ["pos"] if "pos" in frame.columns else []
+        filled = plays.where(" or ".join(marks[name]) or "true") if name in marks else frame
+        return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv",
+                                         files=files, touched=touched, filled=filled)
 
-        run_writes([writer(name, frame) for name, frame in frames])
-    finally:
-        shared.unpersist()
-    return frames
+    run_writes([writer(name, frame) for name, frame in frames.items()])
+    return list(frames.items())
 
 
 def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame, out: str,
@@ -148,7 +133,7 @@ def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame,
     counts = []
     for name, frame in write_reports(clean, franchises, out, pairs):
         path = f"{out}/{name}"
-        written = (spark.read.option("header", True).schema(csv_schema(frame)).csv(path).where("id is not null")
+        written = (spark.read.option("header", True).schema(csv_schema(frame)).csv(path)
                    .groupBy("season", "team").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), "season", "team", "row_count"))
         if pairs is not None:
@@ -168,23 +153,21 @@ def csv_schema(frame: DataFrame) -> T.StructType:
 
 
 def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFrame,
-                   landing_files: DataFrame, franchises: DataFrame, root: str) -> DataFrame:
+                   landing_files: DataFrame, franchises: DataFrame, root: str,
+                   parsed: P.ParsedPages | None = None) -> DataFrame:
     """The whole flow: pages, stored lines and landed files to the six reports.
 
+    ``parsed`` may name a store of parsed pages shared with other jobs.
     Page rows count as delivered at their fetch time.  Every team-season is
     processed in one job; a rejected game never stops the others.  Returns the
     margin series of every kept copy.
     """
-    extracted = P.extract_page_rows(game_pages).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        extracted.count()
-        deliveries = (ST.landed_deliveries(landing_files).unionByName(ST.stored_deliveries(raw_lines))
-                      .unionByName(P.ingested_lines(extracted)))
-        run_writes([lambda: write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page"),
-                    lambda: write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file"),
-                    lambda: ST.RawStore(spark, f"{root}/raw").upsert(deliveries)])
-    finally:
-        extracted.unpersist()
+    extracted = (parsed or P.ParsedPages(spark, f"{root}/pages")).rows(game_pages)
+    deliveries = (ST.landed_deliveries(landing_files).unionByName(ST.stored_deliveries(raw_lines))
+                  .unionByName(P.ingested_lines(extracted)))
+    run_writes([lambda: write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page"),
+                lambda: write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file"),
+                lambda: ST.RawStore(spark, f"{root}/raw").upsert(deliveries)])
     current = ST.RawStore(spark, f"{root}/raw").read()
     store_clean(current, franchises, root)
     clean = read_clean(spark, root)
@@ -221,7 +204,7 @@ def resume_team_seasons(spark: SparkSession, scheduled: DataFrame, stored_lines:
     store_clean(stored.unionByName(from_pages), franchises, root, touched)
     fetched = pages.select(*COPY_KEY, F.lit("no usable page").alias("reason")).distinct()
     missing = without_log.join(from_pages, COPY_KEY, "left_anti").join(fetched, COPY_KEY, "left").na.fill("never fetched", ["reason"])
-    write_partitioned(with_cleared(missing, touched), f"{root}/rejects/missing")
+    write_partitioned(missing, f"{root}/rejects/missing", touched=touched)
     clean = read_clean(spark, root).join(small_side(touched), team_season, "left_semi")
     write_reports(clean, franchises, f"{root}/reports", touched)
 

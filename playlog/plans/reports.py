@@ -12,6 +12,9 @@ row per distinct content, the lowest branch winning.  Instead of a union of
 separately computed branches, each play is flagged for every branch in one
 window pass over the copy key and the lowest flag is its branch; the plays are
 already partitioned by copy, so none of this shuffles again.
+
+Every report takes clean plays or, to share that pass among several reports,
+plays that ``flag_plays`` has flagged.
 """
 
 from __future__ import annotations
@@ -65,7 +68,8 @@ def game_time_order(plays: DataFrame) -> DataFrame:
 
 
 def plays_report(clean: DataFrame) -> DataFrame:
-    return _report_projection(game_time_order(with_notes(clean))).select(*PLAYS_REPORT_COLUMNS)
+    ordered = clean if "pos" in clean.columns else game_time_order(with_notes(clean))
+    return _report_projection(ordered).select(*PLAYS_REPORT_COLUMNS)
 
 
 # --- single-rule pickers -------------------------------------------------------------------
@@ -107,6 +111,21 @@ def last_play(clean: DataFrame) -> DataFrame:
 
 # --- flag passes ------------------------------------------------------------------------------
 
+# The flags from which each report picks its rows, the ones of lower branches first.
+QUARTER_BRANCHES = ["_is_start", "_is_game_end"]
+MIDQUARTER_BRANCHES = ["_is_start", "_is_mid", "_is_game_end"]
+TIMELINE_BRANCHES = ["_is_last", "_is_first_score"]
+
+
+def flag_plays(clean: DataFrame) -> DataFrame:
+    """All plays in game-time order with their notes and the flags of every report."""
+    return _flags(game_time_order(with_notes(clean)))
+
+
+def _flagged(plays: DataFrame) -> DataFrame:
+    return plays if "_is_start" in plays.columns else _flags(with_notes(plays))
+
+
 def _flags(plays: DataFrame) -> DataFrame:
     """Per play: is it a period start, the game end, a mid-period sample, last, first of its score."""
     copy = Window.partitionBy(*COPY_KEY)
@@ -154,7 +173,7 @@ def _picked(plays: DataFrame, branches: list[str]) -> DataFrame:
 
 def quarter_checkpoint_rows(clean: DataFrame) -> DataFrame:
     """Quarter starts (branch 0) and the game end (branch 1), numbered by elapsed, branch, seq."""
-    rows = _picked(_flags(with_notes(clean)), ["_is_start", "_is_game_end"])
+    rows = _picked(_flagged(clean), QUARTER_BRANCHES)
     w = Window.partitionBy(*COPY_KEY).orderBy("elapsed", "branch", "seq")
     return rows.withColumn("pos", F.row_number().over(w))
 
@@ -177,7 +196,7 @@ def quarter_margins(clean: DataFrame) -> DataFrame:
 
 def midquarter_checkpoint_rows(clean: DataFrame) -> DataFrame:
     """Starts (branch 0), mid-period samples (1) and the game end (2), by period and clock text."""
-    rows = _picked(_flags(with_notes(clean)), ["_is_start", "_is_mid", "_is_game_end"])
+    rows = _picked(_flagged(clean), MIDQUARTER_BRANCHES)
     w = Window.partitionBy(*COPY_KEY).orderBy("period", F.col("clock").desc(), "branch", "seq")
     return rows.withColumn("pos", F.row_number().over(w))
 
@@ -206,7 +225,7 @@ def score_timeline(clean: DataFrame, franchises: DataFrame) -> DataFrame:
     'F'.  The opponent is the franchise code of the opponent's location, null
     when no franchise has it.
     """
-    rows = _picked(_flags(with_notes(clean)), ["_is_last", "_is_first_score"])
+    rows = _picked(_flagged(clean), TIMELINE_BRANCHES)
     order = Window.partitionBy(*COPY_KEY).orderBy("elapsed", "branch", "seq")
     rows = rows.withColumn("pos", F.row_number().over(order))
     highest = F.max("pos").over(Window.partitionBy(*COPY_KEY))

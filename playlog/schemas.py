@@ -41,8 +41,6 @@ PLAYS_REPORT_COLUMNS = [
     "season", "team", "id", "pos", "Time", "Score", "Event", "Quarter", "TeamScore",
     "OpponentScore", "PointDifference", "ElapsedTime", "Notes", "OpponentName",
 ]
-# The columns that decide whether two report rows are the same row.
-PLAYS_CONTENT_COLUMNS = [c for c in PLAYS_REPORT_COLUMNS if c != "pos"]
 
 SCORE_TIMELINE_COLUMNS = [
     "season", "team", "id", "pos", "event", "TeamScore", "opponentScore",

@@ -82,6 +82,12 @@ def store_folder(spark: SparkSession, name: str, inputs: str) -> str:
     return f"{checkpoint_root(spark)}/playlog/{name}-{place}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists on the storage that its path names."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
+
+
 def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet in a fresh folder under the checkpoint root and read it back.
 

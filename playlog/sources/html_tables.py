@@ -121,6 +121,7 @@ _HIDING = (("<!--", "-->"), ("<![", "]>"), ("<script", "</script"), ("<style", "
            ("<textarea", "</textarea"), ("<title", "</title"))
 _ANY_TABLE = re.compile(r"<table\b[^>]*>", re.IGNORECASE)
 _FEED_CHUNK = 1 << 16
+_FIRST_ROW_CHUNK = 1 << 10
 
 
 def _start_tag(table_id: str) -> re.Pattern:
@@ -150,14 +151,18 @@ def _table_start(html: str, table_id: str) -> int:
     return found.start()
 
 
-def read_table(html: str, table_id: str) -> _TableReader:
-    """Parse ``html`` from the table's start tag, stopping once the table has closed."""
+def read_table(html: str, table_id: str, one_row: bool = False) -> _TableReader:
+    """Parse ``html`` from the table's start tag, stopping once the table has closed.
+
+    With ``one_row``, parsing stops soon after the table's first row.
+    """
     reader = _TableReader(table_id)
+    step = _FIRST_ROW_CHUNK if one_row else _FEED_CHUNK
     if html and table_id in html:
         at = _table_start(html, table_id)
-        while at < len(html) and not reader.done:
-            reader.feed(html[at:at + _FEED_CHUNK])
-            at += _FEED_CHUNK
+        while at < len(html) and not reader.done and not (one_row and reader.rows):
+            reader.feed(html[at:at + step])
+            at += step
         reader.close()
     return reader
 
@@ -204,6 +209,12 @@ def play_rows(html: str | None, table_id: str = "pbp") -> tuple[str, list[tuple]
     return TABLE_ROWS, out
 
 
+def table_state(html: str | None, table_id: str = "pbp") -> str:
+    """Whether a game page's table is missing, empty or has rows, as ``play_rows`` tells it."""
+    reader = read_table(html or "", table_id, one_row=True)
+    return TABLE_MISSING if not reader.found else TABLE_ROWS if reader.rows else TABLE_EMPTY
+
+
 def table_anchors(html: str | None, table_id: str = "games") -> list[tuple[int, str | None, bool]]:
     """(anchor_no, href, blank) for every anchor inside the first table with ``table_id``.
 

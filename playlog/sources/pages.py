@@ -11,14 +11,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from playlog.functions import scalars as S
 from playlog.operators.dimension import small_side
 from playlog.schemas import DEFAULT_ARCHIVE_BASE, LINE_FIELDS, PRECEDENCE
-from playlog.session import spread_for_python
+from playlog.session import path_exists, spread_for_python, stage
 from playlog.sources import html_tables
 
 PAGE_KEY = ["season", "team", "url"]
@@ -32,6 +32,7 @@ _EXTRACTED = T.StructType([
     T.StructField("team", T.StringType()),
     T.StructField("url", T.StringType()),
     T.StructField("fetched_at", T.TimestampNTZType()),
+    T.StructField("fetch", T.LongType()),
     T.StructField("state", T.StringType()),
     T.StructField("seq", T.IntegerType()),
     *[T.StructField(name, T.StringType()) for name in LINE_FIELDS],
@@ -53,7 +54,7 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         out = []
         for page in batch.itertuples(index=False):
             state, rows = html_tables.play_rows(page.html)
-            head = (page.page_id, page.season, page.team, page.url, page.fetched_at, state)
+            head = (page.page_id, page.season, page.team, page.url, page.fetched_at, page.fetch, state)
             if rows:
                 out.extend(head + row for row in rows)
             else:
@@ -61,6 +62,13 @@ def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(out, columns=columns)
 
 
+def _usable_fetches(pages: DataFrame) -> DataFrame:
+    """Fetches with status 200 and a body; ``fetch`` is a hash of all that the parsed rows depend on."""
+    fetched = pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull())
+    columns = ["page_id", "season", "team", "url", "fetched_at", "html"]
+    return fetched.select(*columns, F.xxhash64(*columns).alias("fetch"))
+
+
 def extract_page_rows(pages: DataFrame) -> DataFrame:
     """Rows of the play-by-play table of every fetch with status 200 and a body.
 
@@ -68,15 +76,57 @@ def extract_page_rows(pages: DataFrame) -> DataFrame:
     its ``state`` ('missing table' or 'empty table'); a page with rows gives one
     row per table row, with state 'rows'.
     """
-    fetched = pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull())
-    fetched = spread_for_python(fetched.select("page_id", "season", "team", "url", "fetched_at", "html"),
-                                "page_id")
-    return fetched.mapInPandas(_extract_batches, _EXTRACTED)
+    return spread_for_python(_usable_fetches(pages), "page_id").mapInPandas(_extract_batches, _EXTRACTED)
+
+
+class ParsedPages:
+    """The rows of parsed pages on shared storage, so that no page is parsed twice.
+
+    Pages that the store does not hold yet, or held with another body, are parsed and
+    added.  One task writes all rows of a page into one file, so a stopped run leaves whole
+    pages, and the next one goes on with the others.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(_EXTRACTED).parquet(self.path)
+
+    def rows(self, pages: DataFrame) -> DataFrame:
+        """What ``extract_page_rows`` gives for ``pages``, read from the store."""
+        if not path_exists(self.spark, self.path):
+            extract_page_rows(pages).write.mode("append").parquet(self.path)
+            return self._stored()
+        asked = stage(_usable_fetches(pages).select("page_id", "fetch"), "asked-pages")
+        held = stage(self._stored().select("page_id", "fetch").distinct(), "parsed-pages")
+        new = small_side(asked.join(held, ["page_id", "fetch"], "left_anti").select("fetch").distinct())
+        if not new.isEmpty():
+            unread = _usable_fetches(pages).join(new, "fetch", "left_semi")
+            spread_for_python(unread, "page_id").mapInPandas(_extract_batches, _EXTRACTED).write.mode("append").parquet(self.path)
+        others = held.join(asked, ["page_id", "fetch"], "left_anti").select("fetch")
+        return self._stored().join(small_side(others), "fetch", "left_anti")
+
+
+def _state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        yield pd.DataFrame({"page_id": batch["page_id"], "state": batch["html"].map(html_tables.table_state)})
+
 
+def scan_states(pages: DataFrame) -> DataFrame:
+    """``(page_id, state)`` of every fetch with status 200 and a body; each page is read up to its table's first row."""
+    fetched = spread_for_python(_usable_fetches(pages).select("page_id", "html"), "page_id")
+    return fetched.mapInPandas(_state_batches, "page_id long, state string")
 
-def page_states(pages: DataFrame, extracted: DataFrame) -> DataFrame:
-    """Per fetch: (page_id, season, team, url, fetched_at, status, state)."""
-    states = extracted.groupBy("page_id").agg(F.first("state").alias("state"))
+
+def page_states(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
+    """Per fetch: (page_id, season, team, url, fetched_at, status, state).
+
+    States come from ``extracted`` rows if these are at hand, else from a scan for the tables.
+    """
+    states = scan_states(pages) if extracted is None else extracted
+    states = states.groupBy("page_id").agg(F.first("state").alias("state"))
     return (pages.select("page_id", "season", "team", "url", "fetched_at", "status")
             .join(states, "page_id", "left")
             .withColumn("state", F.coalesce("state", F.lit(REASON_BAD_STATUS))))
@@ -84,7 +134,6 @@ def page_states(pages: DataFrame, extracted: DataFrame) -> DataFrame:
 
 def page_rejects(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
     """Fetches that yield no rows: (page_id, season, team, url, reason)."""
-    extracted = extract_page_rows(pages) if extracted is None else extracted
     return (page_states(pages, extracted).where(F.col("state") != html_tables.TABLE_ROWS)
             .select("page_id", "season", "team", "url", F.col("state").alias("reason")))
 
@@ -109,7 +158,6 @@ def ingested_lines(extracted: DataFrame) -> DataFrame:
 
 def refetch_queue(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
     """(season, team, url) with no usable fetch: attempts and the latest fetch's time and status."""
-    extracted = extract_page_rows(pages) if extracted is None else extracted
     states = page_states(pages, extracted)
     usable = (F.col("status") == OK_STATUS) & (F.col("state") == html_tables.TABLE_ROWS)
     per_url = states.groupBy(*PAGE_KEY).agg(

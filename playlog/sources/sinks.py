@@ -13,16 +13,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from playlog.operators.dimension import small_side
-from playlog.session import stage
+from playlog.session import path_exists, stage
 
 PARTITION_COLUMNS = ["season", "team"]
 # About 430 lines per game: 2,000 games make files of a few hundred MB.
 GAMES_PER_FILE = 2_000
+WRITES_AT_ONCE = 8
 
 
 def file_counts(df: DataFrame, game_col: str = "game_id", games_per_file: int = GAMES_PER_FILE) -> DataFrame:
@@ -55,43 +58,44 @@ def cluster_for_write(df: DataFrame, game_col: str = "game_id", order: Sequence[
             .drop("_files"))
 
 
-def with_cleared(df: DataFrame, touched: DataFrame | None) -> DataFrame:
-    """``df`` plus an empty row for every touched (season, team) pair that has no rows in it.
+def clear_partitions(df: DataFrame, path: str, pairs: DataFrame, fmt: str = "parquet") -> None:
+    """Leave no rows in what ``path`` stores of the given (season, team) pairs.
 
-    An overwrite replaces only partitions that get rows.  The empty row makes it replace
-    those that have become empty too; readers leave it out (``without_cleared``).
+    An overwrite replaces only partitions that get rows.  Those that lost all of theirs are
+    few; each is overwritten with an empty file of the columns of ``df``.
     """
-    if touched is None:
-        return df
-    filled = df.select("season", "team").distinct()
-    return df.unionByName(touched.select("season", "team").join(filled, ["season", "team"], "left_anti"),
-                          allowMissingColumns=True)
+    spark = df.sparkSession
+    escape = spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+    empty = spark.createDataFrame([], T.StructType([f for f in df.schema if f.name not in PARTITION_COLUMNS]))
+    named = pairs.select(*PARTITION_COLUMNS).distinct().where("season is not null and team is not null").toLocalIterator()
+    folders = [f"{path}/season={escape(season)}/team={escape(team)}" for season, team in named]
+    run_writes([partial(_write, empty.write.mode("overwrite"), folder, fmt) for folder in folders if path_exists(spark, folder)])
 
 
-def without_cleared(df: DataFrame, filled_col: str = "game_id") -> DataFrame:
-    """Rows of a stored table without the empty ones that mark cleared partitions."""
-    return df.where(F.col(filled_col).isNotNull())
+def _write(writer: DataFrameWriter, path: str, fmt: str) -> None:
+    if fmt == "csv":
+        writer.csv(path, header=True, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, emptyValue="")
+    else:
+        writer.parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
                       order: Sequence[str] = (), fmt: str = "parquet",
-                      replace: str = "partitions", header: bool = True,
-                      files: DataFrame | None = None) -> None:
-    """Write ``df`` under ``path`` partitioned by season and team.
+                      files: DataFrame | None = None, touched: DataFrame | None = None,
+                      filled: DataFrame | None = None) -> None:
+    """Write ``df`` under ``path`` partitioned by season and team; only its team-seasons are replaced.
 
-    ``replace="partitions"`` replaces only the team-seasons present in ``df``;
-    ``replace="all"`` replaces the whole table.  ``files`` may pass a
-    ``file_counts`` table shared by several writes of the same games.
+    ``files`` may pass a ``file_counts`` table shared by several writes of the same games.
+    ``touched`` names (season, team) pairs whose earlier rows go even if no new ones come;
+    ``filled`` may pass the pairs that ``df`` has rows for, if they are cheaper to find elsewhere.
     """
     writer = (cluster_for_write(df, game_col, order, files).write.mode("overwrite")
-              .option("partitionOverwriteMode", "dynamic" if replace == "partitions" else "static")
-              .partitionBy(*PARTITION_COLUMNS))
-    if fmt == "csv":
-        writer = (writer.option("header", header).option("ignoreLeadingWhiteSpace", False)
-                  .option("ignoreTrailingWhiteSpace", False).option("emptyValue", ""))
-        writer.csv(path)
-    else:
-        writer.parquet(path)
+              .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS))
+    _write(writer, path, fmt)
+    if touched is not None:
+        filled = df if filled is None else filled
+        emptied = touched.select(*PARTITION_COLUMNS).join(filled.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
+        clear_partitions(df, path, emptied, fmt)
 
 
 def write_table(df: DataFrame, path: str) -> None:
@@ -111,7 +115,7 @@ def run_writes(writes: Sequence[Callable[[], None]]) -> None:
         for write in writes:
             write()
         return
-    with ThreadPoolExecutor(max_workers=len(writes)) as pool:
+    with ThreadPoolExecutor(max_workers=min(len(writes), WRITES_AT_ONCE)) as pool:
         futures = [pool.submit(write) for write in writes]
     for future in futures:
         future.result()

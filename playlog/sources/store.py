@@ -11,22 +11,26 @@ longer file or the later page.  The store keeps this precedence with the lines.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playlog.operators.dimension import small_side
 from playlog.schemas import COPY_KEY, LINE_FIELDS, PRECEDENCE, STORED_LINE_SCHEMA
-from playlog.session import stage
+from playlog.session import path_exists, stage
 from playlog.sources import landing as landed
 from playlog.sources.sinks import file_counts, write_partitioned
 
 DELIVERY_COLUMNS = [*COPY_KEY, "seq", *LINE_FIELDS, "landed_at"]
 
 
+def stored_precedence() -> Column:
+    return F.array(F.lit(1).cast("long"))
+
+
 def stored_deliveries(raw_lines: DataFrame) -> DataFrame:
     """Stored raw lines with exact repeated rows (same copy, arrival and seq) once."""
     lines = raw_lines.select(*DELIVERY_COLUMNS).dropDuplicates([*COPY_KEY, "landed_at", "seq"])
-    return lines.withColumn(PRECEDENCE, F.array(F.lit(1).cast("long")))
+    return lines.withColumn(PRECEDENCE, stored_precedence())
 
 
 def landed_deliveries(landing_files: DataFrame) -> DataFrame:
@@ -63,12 +67,13 @@ def all_deliveries(raw_lines: DataFrame, landing_files: DataFrame | None) -> Dat
 def newest_delivery(deliveries: DataFrame) -> DataFrame:
     """Per copy, the lines of the delivery with the latest landed_at, then the highest precedence.
 
-    The choice is an aggregate that combines on the map side, so a copy delivered very
-    often is never gathered in one task.
+    The choice is an aggregate that combines on the map side.  Nothing exceeds the
+    newest delivery, so ``>=`` finds it; an equality would become part of the join key
+    and have all lines shuffled by it, and again by copy.
     """
     order = F.struct("landed_at", PRECEDENCE)
     newest = deliveries.groupBy(*COPY_KEY).agg(F.max(order).alias("_newest"))
-    return (deliveries.join(newest, COPY_KEY).where(order.eqNullSafe(F.col("_newest"))).drop("_newest")
+    return (deliveries.join(newest, COPY_KEY).where(order >= F.col("_newest")).drop("_newest")
             .dropDuplicates([*COPY_KEY, "seq"]))
 
 
@@ -90,8 +95,8 @@ def distinct_lines_by_copy(lines: DataFrame, columns: list[str]) -> DataFrame:
 def newest_of_sources(*sources: DataFrame) -> DataFrame:
     """Per copy, the newest delivery among several sources (an earlier source wins a tie).
 
-    The newest arrival of each copy is an aggregate that combines on the map side, so
-    older deliveries are dropped before any lines are gathered: what is then gathered
+    The newest arrival of each copy in each source is an aggregate that combines on the map
+    side.  Lines meet it by copy alone, so they are shuffled once, and what is then gathered
     per copy (``distinct_lines_by_copy``) is one delivery, however often it was sent.
     The result is partitioned on the copy key, which later windows over it reuse.
     """
@@ -99,11 +104,15 @@ def newest_of_sources(*sources: DataFrame) -> DataFrame:
     for rank, lines in enumerate(sources):
         part = lines.select(*DELIVERY_COLUMNS).withColumn("_source", F.lit(rank))
         tagged = part if tagged is None else tagged.unionByName(part)
-    arrival = F.max(F.struct("landed_at", (-F.col("_source")).alias("order"))).alias("_newest")
-    newest = tagged.groupBy(*COPY_KEY).agg(arrival)
-    current = (tagged.join(newest, COPY_KEY)
-               .where((F.col("landed_at") == F.col("_newest.landed_at")) & (-F.col("_source") == F.col("_newest.order"))))
-    return distinct_lines_by_copy(current, [c for c in DELIVERY_COLUMNS if c not in COPY_KEY])
+    arrivals = [F.max(F.when(F.col("_source") == rank, F.col("landed_at"))).alias(f"_newest_{rank}") for rank in range(len(sources))]
+    newest = tagged.groupBy(*COPY_KEY).agg(*arrivals)
+    current = tagged.join(newest, COPY_KEY)
+    for rank in range(len(sources)):
+        arrival = F.col(f"_newest_{rank}")
+        beaten = (arrival > F.col("landed_at")) | ((arrival >= F.col("landed_at")) & (F.col("_source") > rank))
+        current = current.where(~F.coalesce(beaten, F.lit(False)))
+    lines = current.where(F.col("landed_at").isNotNull())
+    return distinct_lines_by_copy(lines, [c for c in DELIVERY_COLUMNS if c not in COPY_KEY])
 
 
 def current_lines(raw_lines: DataFrame, landing_files: DataFrame | None) -> DataFrame:
@@ -119,6 +128,34 @@ def merge_raw_store(raw_lines: DataFrame, landing_files: DataFrame | None) -> Da
     return current_lines(raw_lines, landing_files).dropDuplicates([*COPY_KEY, "seq"])
 
 
+def arrivals(deliveries: DataFrame) -> DataFrame:
+    """``(season, team, game_id, arrival)``: when each copy's newest delivery came, its precedence and its last line."""
+    return deliveries.groupBy(*COPY_KEY).agg(F.max(F.struct("landed_at", PRECEDENCE, "seq")).alias("arrival"))
+
+
+class ArrivalLedger:
+    """What has been taken in: the newest arrival of every copy.
+
+    A run adds its copies after everything that depends on them is written.  So a copy in the
+    ledger needs no more work, and one that a stopped run left half done is taken in again.
+    Adding a copy twice changes nothing.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def unseen(self, found: DataFrame) -> DataFrame:
+        """The rows of ``found`` (see ``arrivals``) that are newer than what the ledger holds of their copy."""
+        if not path_exists(self.spark, self.path):
+            return found
+        held = self.spark.read.schema(found.schema).parquet(self.path).groupBy(*COPY_KEY).agg(F.max("arrival").alias("_held"))
+        return found.join(held, COPY_KEY, "left").where(F.col("_held").isNull() | (F.col("arrival") > F.col("_held"))).drop("_held")
+
+    def add(self, taken: DataFrame) -> None:
+        taken.write.mode("append").parquet(self.path)
+
+
 class RawStore:
     """A raw-line table partitioned by season and team holding each copy's newest delivery."""
 
@@ -127,10 +164,7 @@ class RawStore:
         self.path = path.rstrip("/")
 
     def exists(self) -> bool:
-        jvm = self.spark._jvm
-        conf = self.spark._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, self.path)
 
     def _stored(self) -> DataFrame:
         if not self.exists():

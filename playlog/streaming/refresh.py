@@ -6,10 +6,12 @@ micro-batch is handed to ``foreachBatch``, which runs the batch operators:
 1. set aside unusable inputs (incomplete files, failed fetches) into a
    folder named after the batch id, so a replayed batch overwrites its own
    output instead of adding to it;
-2. upsert the batch's deliveries into the raw store (newest delivery per copy
+2. look up in a ledger of arrivals which copies are new or newer, and stop if none is;
+3. upsert their deliveries into the raw store (newest delivery per copy
    wins, whole copies replaced, so replays and reordering change nothing);
-3. re-clean the team-seasons the batch touched and rebuild what depends on
-   them (reports, standings).
+4. re-clean the team-seasons they belong to and rebuild what depends on
+   them (reports, standings);
+5. enter them in the ledger.
 
 One file is one whole game, so no streaming state is needed: the stores are
 the state.  Progress lives in the checkpoint folder, so a restarted query
@@ -18,7 +20,6 @@ resumes after the last committed batch.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,10 +27,12 @@ from pyspark.sql import types as T
 from playlog.operators.dimension import small_side
 from playlog.plans import games as G
 from playlog.plans import pipeline as PL
+from playlog.schemas import COPY_KEY, PRECEDENCE
+from playlog.session import stage
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
-from playlog.sources.sinks import run_writes, with_cleared, write_table
+from playlog.sources.sinks import run_writes, write_partitioned, write_table
 
 
 class StoreRefresher:
@@ -43,26 +46,33 @@ class StoreRefresher:
         self.reports = reports
         self.standings = standings
         self.raw = ST.RawStore(spark, f"{self.root}/raw")
+        self.ledger = ST.ArrivalLedger(spark, f"{self.root}/ledger")
 
     def seed(self, raw_lines: DataFrame) -> None:
         """Load the stored raw lines before the stream starts.
 
-        Every start does so: it completes what a stopped run left undone, takes in lines added
-        since, and changes nothing otherwise.
+        Every start does so: it completes what a stopped run left undone and takes in lines
+        added since.  Copies that the ledger holds are only counted, not loaded again.
         """
-        self.refresh(ST.stored_deliveries(raw_lines))
+        lines = raw_lines.select(*ST.DELIVERY_COLUMNS)
+        self.refresh(lines.withColumn(PRECEDENCE, ST.stored_precedence()))
 
     def refresh(self, deliveries: DataFrame) -> None:
-        touched = small_side(self.raw.upsert(deliveries))
+        """Take in what is new in ``deliveries`` and rebuild the team-seasons that it touches."""
+        news = stage(self.ledger.unseen(ST.arrivals(deliveries)), "new-copies")
+        if news.isEmpty():
+            return
+        fresh = deliveries.join(small_side(news.select(*COPY_KEY)), COPY_KEY, "left_semi")
+        touched = small_side(self.raw.upsert(fresh))
         current = self.raw.read().join(touched, ["season", "team"], "left_semi")
         PL.store_clean(current, self.franchises, self.root, touched)
         clean = PL.read_clean(self.spark, self.root).join(touched, ["season", "team"], "left_semi")
         if self.reports:
             PL.write_reports(clean, self.franchises, f"{self.root}/reports", touched)
         if self.standings:
-            table = with_cleared(G.season_standings(G.final_scores(clean)), touched)
-            (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("season", "team").parquet(f"{self.root}/standings"))
+            write_partitioned(stage(G.season_standings(G.final_scores(clean)), "standings"), f"{self.root}/standings",
+                              game_col="team", touched=touched)
+        self.ledger.add(news)
 
     def read_standings(self) -> DataFrame:
         """The maintained standings, one row per tracked team-season."""
@@ -72,29 +82,20 @@ class StoreRefresher:
             T.StructField("points_for", T.LongType()), T.StructField("points_against", T.LongType()),
             T.StructField("avg_margin", T.DoubleType()), T.StructField("win_pct", T.DoubleType()),
             T.StructField("season", T.StringType()), T.StructField("team", T.StringType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/standings").where("games is not null").select(
+        return self.spark.read.schema(schema).parquet(f"{self.root}/standings").select(
             "season", "team", "games", "wins", "losses", "ties", "points_for", "points_against",
             "avg_margin", "win_pct")
 
     def landing_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of landed files."""
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            write_table(landed.incomplete_files(batch), f"{self.root}/rejects/file/batch_id={batch_id}")
-            self.refresh(ST.landed_deliveries(batch))
-        finally:
-            batch.unpersist()
+        write_table(landed.incomplete_files(batch), f"{self.root}/rejects/file/batch_id={batch_id}")
+        self.refresh(ST.landed_deliveries(batch))
 
     def page_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of fetched game pages."""
-        extracted = P.extract_page_rows(batch).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            extracted.count()
-            run_writes([lambda: write_table(P.page_rejects(batch, extracted),
-                                            f"{self.root}/rejects/page/batch_id={batch_id}"),
-                        lambda: self.raw.upsert(P.ingested_lines(extracted))])
-        finally:
-            extracted.unpersist()
+        extracted = stage(P.extract_page_rows(batch), "page-rows")
+        run_writes([lambda: write_table(P.page_rejects(batch, extracted), f"{self.root}/rejects/page/batch_id={batch_id}"),
+                    lambda: self.raw.upsert(P.ingested_lines(extracted))])
 
 
 def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
