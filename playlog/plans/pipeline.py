@@ -137,7 +137,7 @@ def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame,
                    .groupBy("season", "team").agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(name).alias("report"), "season", "team", "row_count"))
         if pairs is not None:
-            written = written.join(pairs, ["season", "team"], "left_semi")
+            written = written.join(pairs, ["season", "team"], "left_semi").select("report", "season", "team", "row_count")
         counts.append(written)
     result = counts[0]
     for more in counts[1:]:

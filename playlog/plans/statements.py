@@ -646,7 +646,7 @@ WHERE date_diff('day', CAST(strptime(substr(game_id, 1, 8), '%Y%m%d') AS DATE),
 
 REMOVED_DUPLICATES_SQL = _with(_CLEAN) + """
 SELECT season, team, game_id, count(*) AS removed, count(*) FILTER (a IS DISTINCT FROM 'Time') AS play_lines
-FROM (SELECT * FROM nobanner
+FROM (SELECT * FROM current_lines
       QUALIFY row_number() OVER (PARTITION BY season, team, game_id, a, b, c, d, e, f, event ORDER BY seq) > 1)
 GROUP BY season, team, game_id"""
 

@@ -106,7 +106,7 @@ class ParsedPages:
             unread = _usable_fetches(pages).join(new, "fetch", "left_semi")
             spread_for_python(unread, "page_id").mapInPandas(_extract_batches, _EXTRACTED).write.mode("append").parquet(self.path)
         others = held.join(asked, ["page_id", "fetch"], "left_anti").select("fetch")
-        return self._stored().join(small_side(others), "fetch", "left_anti")
+        return self._stored().join(small_side(others), "fetch", "left_anti").select(_EXTRACTED.names)
 
 
 def _state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
