@@ -1,12 +1,13 @@
 """Byte-level BPE as a finite-state transducer that is built while it runs.
 
-The encoding of a text always extends the encoding of one of its shorter prefixes
-by one token, and two neighbouring tokens fit exactly if merging their bytes gives
-them back.  After each byte the transducer therefore knows a few open readings: a
-start of the next token, and the tokens that lead to it.  Tokens that all readings
-share are final and are emitted; no reading is longer than the longest token, which
-bounds the lookahead.  A set of readings is one state; its transitions are computed
-on first use and remembered.
+A state is the longest end of what has been read that may still grow into a token.  It knows all
+tokens that end here.  Its transitions are determinised on first use and remembered; there are no
+more states than starts of tokens.
+
+The encoding of a text always extends the encoding of one of its shorter prefixes by one token,
+and two neighbouring tokens fit exactly if merging their bytes gives them back.  So at each byte,
+one of the tokens that end here fits what came before it.  A later token can only start where the
+state starts or after; tokens before that on which all open readings agree are final and are emitted.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ import codecs
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from playlog.llm.split_text import PieceCache, matches, pieces
 
 NEVER = 1 << 62
-MOST_STATES = 1 << 17
+MOST_PAIRS = 1 << 20
+BYTES_AHEAD = 1 << 12
 TOKENS_AT_ONCE = 1 << 16
 ROWS_AT_ONCE = 512
 
@@ -38,29 +39,45 @@ class ByteBpe:
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
         self._grow_tree()
+        self._steps: dict[int, tuple[int, list[tuple[int, int]]]] = {}
         self._edges: dict[tuple[int, int], list[tuple[bytes, int]]] = {}
         self._fits: dict[int, bool] = {}
         self._pieces = PieceCache(self._encode_piece)
-        self._reset()
 
     def _grow_tree(self) -> None:
-        """The prefix tree of all tokens: children by ``node << 8 | byte``, the token that ends at a node, and whether it goes on."""
-        self._children, self._ends, self._goes_on = {}, [None], bytearray(1)
-        for token, rank in self.ranks.items():
+        """The prefix tree of all tokens: children by ``node << 8 | byte``, and each node's string."""
+        self._children, self._strings = {}, [b""]
+        for token in self.ranks:
             node = 0
-            for byte in token:
-                self._goes_on[node] = 1
-                node = self._children.setdefault(node << 8 | byte, len(self._ends))
-                if node == len(self._ends):
-                    self._ends.append(None)
-                    self._goes_on.append(0)
-            self._ends[node] = rank
-
-    def _reset(self) -> None:
-        start = (None, (((), 0),))
-        self._states = [start]
-        self._numbers = {start: 0}
-        self._steps: dict[int, tuple[int, tuple[int, ...]]] = {}
+            for at, byte in enumerate(token, 1):
+                node = self._children.setdefault(node << 8 | byte, len(self._strings))
+                if node == len(self._strings):
+                    self._strings.append(token[:at])
+
+    def _step(self, state: int, byte: int) -> tuple[int, list[tuple[int, int]]]:
+        """The next state, the longest end of the state's string and ``byte`` that starts a token, and all tokens that end there."""
+        key = state << 8 | byte
+        result = self._steps.get(key)
+        if result is None:
+            following = self._children.get(key)
+            if following is None:
+                result = self._step(self._shorter(state), byte) if state else (0, [])
+            else:
+                result = following, self._endings(following)
+            self._steps[key] = result
+        return result
+
+    def _endings(self, state: int) -> list[tuple[int, int]]:
+        """Length and id of all tokens that end a state's string, the longest first."""
+        string = self._strings[state]
+        return [(len(string) - k, self.ranks[string[k:]]) for k in range(len(string)) if string[k:] in self.ranks]
+
+    def _shorter(self, state: int) -> int:
+        """The longest end of a state's string, but the whole, that starts a token."""
+        shorter = 0
+        for byte in self._strings[state][1:]:
+            shorter, _ = self._step(shorter, byte)
+        return shorter
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge gives a token of more than one byte."""
@@ -88,7 +105,7 @@ class ByteBpe:
 
         Of merges of equal rank the leftmost comes first.
         """
-        if len(self._fits) >= MOST_STATES:
+        if len(self._fits) >= MOST_PAIRS:
             self._fits.clear()
         rank, right_parts = self.ranks.get, self._edge(right, 0)
         fit = not any((merged := rank(a + b)) is not None and merged < a_ends and merged <= b_ends
@@ -96,46 +113,53 @@ class ByteBpe:
         self._fits[left << 32 | right] = fit
         return fit
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Next state and emitted tokens, computed from the readings of ``state``."""
-        last, readings = self._states[state]
-        children, ends, goes_on, fits = self._children, self._ends, self._goes_on, self._fits
-        following, complete = [], None
-        for path, node in readings:
-            node = children.get(node << 8 | byte)
-            if node is None:
-                continue
-            if complete is None and (token := ends[node]) is not None:
-                left = path[-1] if path else last
-                fit = fits.get(left << 32 | token) if left is not None else True
-                if fit or fit is None and self._fit(left, token):
-                    complete = path + (token,)
-            if goes_on[node]:
-                following.append((path, node))
-        following.append((complete, 0))
-        if len(following) == 1:
-            emitted = complete
-        else:
-            emitted = commonprefix([path for path, _ in following]) if following[0][0] else ()
-        shared = len(emitted)
-        if shared:
-            last, following = emitted[-1], [(path[shared:], node) for path, node in following]
-        target = (last, tuple(following))
-        number = self._numbers.get(target)
-        if number is None:
-            number = self._numbers[target] = len(self._states)
-            self._states.append(target)
-        result = self._steps[state << 8 | byte] = (number, emitted)
-        return result
-
     def _encode_match(self, data: bytes) -> list[int]:
-        if len(self._states) >= MOST_STATES:
-            self._reset()
-        state, ids, known = 0, [], self._steps
-        for byte in data:
-            state, emitted = known.get(state << 8 | byte) or self._step(state, byte)
-            ids += emitted
-        return ids + list(self._states[state][1][-1][0])
+        """Token ids of one match of the split pattern.
+
+        ``last`` holds the last token of the encoding up to each byte that is not final yet.
+        """
+        ids, last, state, emitted, ahead = [], [], 0, 0, BYTES_AHEAD
+        steps, fits = self._steps, self._fits
+        for end, byte in enumerate(data):
+            end -= emitted
+            state, endings = steps.get(state << 8 | byte) or self._step(state, byte)
+            for length, token in endings:
+                if length <= end:
+                    left = last[end - length]
+                elif length > end + 1:
+                    continue
+                elif ids:
+                    left = ids[-1]
+                else:
+                    break
+                fit = fits.get(left << 32 | token)
+                if fit or fit is None and self._fit(left, token):
+                    break
+            last.append(token)
+            if end >= ahead:
+                final = self._agreed(last, len(self._strings[state]))
+                ids += self._read_back(last[:final])
+                del last[:final]
+                emitted += final
+                ahead = BYTES_AHEAD + 2 * len(last)
+        return ids + self._read_back(last)
+
+    def _agreed(self, last: list[int], open_bytes: int) -> int:
+        """How many bytes end where all readings that a later token may follow have a border."""
+        borders = set(range(len(last) - open_bytes, len(last) + 1))
+        while len(borders) > 1:
+            furthest = max(borders)
+            borders.remove(furthest)
+            borders.add(furthest - len(self.tokens[last[furthest - 1]]))
+        return borders.pop()
+
+    def _read_back(self, last: list[int]) -> list[int]:
+        """The tokens that lead to the end of ``last``, in order."""
+        ids, end = [], len(last)
+        while end > 0:
+            ids.append(last[end - 1])
+            end -= len(self.tokens[ids[-1]])
+        return ids[::-1]
 
     def _encode_piece(self, piece: str) -> bytes:
         ids = [i for match in matches(piece) for i in self._encode_match(match.encode("utf-8"))]

@@ -9,6 +9,8 @@ import regex
 #: The split pattern that belongs to the vocabularies: contractions, letters, digits, symbols, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+LONGEST_KEPT = 64
+
 _matches = regex.compile(SPLIT_PATTERN).findall
 _long_space = re.compile(r"\s\s(?:\s|\Z)").search
 _joined_mark = re.compile(r"[\W_][.,]").search
@@ -39,7 +41,8 @@ class PieceCache(dict):
     """Packed token ids of pieces met before.
 
     When it is full it becomes the old half, from which pieces still in use move over, so
-    memory stays bounded and frequent pieces stay known.
+    memory stays bounded and frequent pieces stay known.  Pieces too long to be frequent are
+    encoded each time.
     """
 
     def __init__(self, encode, size: int = 1 << 18):
@@ -47,6 +50,8 @@ class PieceCache(dict):
         self._encode, self._size, self._old = encode, size, {}
 
     def __missing__(self, piece: str) -> bytes:
+        if len(piece) > LONGEST_KEPT:
+            return self._encode(piece)
         if len(self) >= self._size:
             self._old = dict(self)
             self.clear()

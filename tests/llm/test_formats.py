@@ -107,10 +107,18 @@ def test_transducer_equals_the_library(spark, texts):
         assert ranks.encode(word).tolist() == library.encode_ordinary(word)
 
 
-def test_transducer_states_can_be_dropped(monkeypatch):
-    monkeypatch.setattr("playlog.llm.byte_bpe.MOST_STATES", 3)
-    small = ByteBpe({b"a": 0, b"b": 1, b"c": 2, b"ab": 3, b"abc": 4, b"bc": 5})
-    assert small.encode("abcabbcaab").tolist() == [4, 3, 5, 0, 3]
+def test_long_matches_are_emitted_on_the_way(monkeypatch):
+    """Made-up runs of letters without a space, random, periodic and of one letter."""
+    tiktoken = pytest.importorskip("tiktoken")
+    monkeypatch.setattr("playlog.llm.byte_bpe.BYTES_AHEAD", 3)
+    monkeypatch.setattr("playlog.llm.byte_bpe.MOST_PAIRS", 50)
+    ranks = ByteBpe(load_ranks(rank_file()).ranks)
+    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.ranks, special_tokens={})
+    rng = random.Random(2)
+    runs = ["".join(rng.choices("etaonrishdlé", k=rng.randint(100, 900))) for _ in range(60)]
+    runs += [letters * 150 for letters in ("a", "ab", "the", "é", "tion", "xyz")] + ["-" * 700, "A" * 20_000]
+    for run in runs:
+        assert ranks.encode(run).tolist() == library.encode_ordinary(run)
 
 
 def test_token_files_round_trip(spark, texts):
