@@ -53,11 +53,15 @@ def fingerprint(paths) -> str:
 
 
 MAPPINGS = {fingerprint(layout["paths"]): layout for layout in LAYOUTS}
+KNOWN_PATHS = {path for layout in LAYOUTS for path in layout["paths"]}
 
 
 def canonical_turns(record: dict) -> list[tuple[str, str]] | None:
-    """``(role, text)`` turns of a record, or None if its layout is unknown.  Nulls are empty strings."""
-    layout = MAPPINGS.get(fingerprint(field_paths(record)))
+    """``(role, text)`` turns of a record, or None if its layout is unknown.  Nulls are empty strings.
+
+    Fields that no layout has, such as an id or a name, do not count.
+    """
+    layout = MAPPINGS.get(fingerprint(field_paths(record) & KNOWN_PATHS))
     if layout is None:
         return None
     if "turns" in layout:

@@ -139,6 +139,16 @@ def test_repeats_are_removed_exactly(spark, odd_texts, monkeypatch, most_forms):
     assert [rows[i] for i in range(len(odd_texts))] == plain_removal(odd_texts, 100)
 
 
+def test_repeated_rows_do_not_erase_each_other(spark, odd_texts):
+    passage, other = odd_texts[9], odd_texts[13]
+    rows = [(1, passage), (1, passage), (2, other[:300]), (2, passage + " More."), (3, other[:300]), (3, other[:300])]
+    docs = spark.createDataFrame([(i, t, f"note {i}") for i, t in rows], "doc_id long, text string, kept string")
+    found = sorted((r.id, r.n_removed, r.kept.decode(), r.row.kept) for r in remove_repeats(docs, along=["kept"]).collect())
+    assert found[:2] == [(1, 0, passage, "note 1")] * 2
+    assert [(r[1], r[2]) for r in found[2:4]] == [(0, other[:300]), (len(passage), " More.")]
+    assert [r[1] for r in found[4:]] == [300, 300]
+
+
 def test_repeats_of_no_documents(spark, odd_texts):
     assert remove_repeats(documents(spark, odd_texts).where("false")).count() == 0
 

@@ -1,5 +1,6 @@
 """URL rules, archives, chat formatting, tokens and vectors.  All inputs are made up for the tests."""
 
+import hashlib
 import json
 import os
 import random
@@ -62,13 +63,15 @@ def test_chat_layouts_give_the_same_turns(spark):
         {"conversations": [{"from": "human", "value": "q"}, {"from": "gpt", "value": "a"}]},
         {"instruction": "q", "output": "a"}, {"instruction": "q", "input": "", "output": "a"},
         {"prompt": "q", "response": "a"}, {"completion": "a", "prompt": "q"},
+        {"id": 7, "messages": [{"role": "user", "content": "q", "name": "Ann"}, {"role": "assistant", "content": "a"}], "meta": {"tags": ["x"]}},
+        {"prompt": "q", "response": "a", "score": None},
     ]
     records = [json.dumps(r) for r in layouts] + [None, "not json", "[1]", "{}", '{"else": 1}']
     rows = format_records(spark.createDataFrame([(r, "clash") for r in records], "record string, formatted string")).collect()
-    assert {r.formatted for r in rows[:6]} == {rows[0].formatted}
+    assert {r.formatted for r in rows[:8]} == {rows[0].formatted}
     assert parse_turns(rows[0].formatted) == [("user", "q"), ("assistant", "a")]
     assert [rows[0].formatted[s.start:s.end] for s in rows[0].loss_spans] == ["a"]
-    assert all(r.formatted is None for r in rows[6:])
+    assert all(r.formatted is None for r in rows[8:])
 
 
 def test_chat_escapes_are_reversible(spark):
@@ -85,7 +88,8 @@ def test_conversations_are_streamed_in_order(spark):
     record = F.to_json(F.struct("role", "text"), {"ignoreNullFields": "false"})
     rows = conversation_digests(format_records(frame, record)).collect()
     assert len(rows) == 5 and {(r.n_turns, r.loss_chars) for r in rows} == {(4, len("</s>[INST] okz"))}
-    assert len({(r.turns_sha256, r.loss_sha256) for r in rows}) == 1
+    told = "user\n\n" "assistant\n</s>[INST] ok\n" "assistant\nz\n" "\n\n"
+    assert {(r.turns_sha256, r.loss_sha256) for r in rows} == {tuple(hashlib.sha256(t.encode()).hexdigest() for t in (told, "</s>[INST] okz"))}
 
 
 @pytest.fixture(scope="module")
