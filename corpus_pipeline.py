@@ -40,8 +40,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages of 100 bytes that occur earlier; characters cut in half go too."""
-    kept = remove_repeats(docs, whole_characters=True).select(F.col("id").alias("doc_id"), "kept").dropDuplicates(["doc_id"])
-    return _with_text(docs.select(COLUMNS).join(kept, "doc_id"), F.col("kept").cast("string"))
+    cut = remove_repeats(docs, whole_characters=True, along=COLUMNS)
+    return _with_text(cut.select("row.*", "kept"), F.col("kept").cast("string"))
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
