@@ -121,6 +121,7 @@ def _judged_anchors(anchors: DataFrame) -> DataFrame:
     ``repeated`` are those whose whole surroundings an earlier document holds; around the
     ``open`` ones some passages may be repeats, or be repeated later.  The keys are staged by
     themselves, so that Spark can split the join where very many documents hold one anchor.
+    ``anchors`` is read twice; hashing the texts again takes less than storing all anchors.
     """
     shared = anchors.groupBy("key").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("around") < F.max("around")).alias("differ"))
@@ -176,7 +177,7 @@ def remove_shared_passages(docs: DataFrame, id_col: str = "doc_id", text: str =
     empty table gives an empty result.  ``least`` must exceed 30.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.hash(text).alias("version"), F.col(text).cast("binary").alias("text"))
-    judged = stage(_judged_anchors(stage(_anchors(rows, least), "anchors")), "judged-anchors")
+    judged = stage(_judged_anchors(_anchors(rows, least)), "judged-anchors")
     passages = stage(_open_passages(rows, judged, least), "open-passages")
     firsts = passages.groupBy("high", "low").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     later = passages.join(firsts, ["high", "low"]).where("doc > first")
