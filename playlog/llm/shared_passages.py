@@ -119,15 +119,15 @@ def _judged_anchors(anchors: DataFrame) -> DataFrame:
     """``(doc, version, repeated, open)``: places of anchors that an earlier document shares.
 
     ``repeated`` are those whose whole surroundings an earlier document holds; around the
-    ``open`` ones some passages may be repeats, or be repeated later.  The keys are staged by
-    themselves, so that Spark can split the join where very many documents hold one anchor.
+    ``open`` ones some passages may be repeats, or be repeated later.  Both tables of first
+    documents are staged by themselves, so that Spark can split the joins where very many documents hold one anchor.
     ``anchors`` is read twice; hashing the texts again takes less than storing all anchors.
     """
     shared = anchors.groupBy("key").agg(
         F.min("doc").alias("first"), F.max("doc").alias("last"), (F.min("around") < F.max("around")).alias("differ"))
     shared = stage(shared.where("first < last").drop("last"), "shared-keys")
     met = stage(anchors.join(shared, "key"), "shared-anchors")
-    firsts = met.where("differ").groupBy("key", "around").agg(F.min("doc").alias("first"))
+    firsts = stage(met.where("differ").groupBy("key", "around").agg(F.min("doc").alias("first")), "first-surroundings")
     judged = met.where("not differ and doc > first").select("doc", "version", "place", F.lit(True).alias("repeated")).unionByName(
         met.where("differ").drop("first").join(firsts, ["key", "around"]).select(
             "doc", "version", "place", (F.col("doc") > F.col("first")).alias("repeated")))
