@@ -13,9 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playlog.plans import approx as A
+from playlog.plans import careers as CR
 from playlog.plans import clean as C
 from playlog.plans import deliveries as D
 from playlog.plans import games as G
+from playlog.plans import history as H
+from playlog.plans import league as L
 from playlog.plans import models as M
 from playlog.plans import pipeline as PL
 from playlog.plans import players as PP
@@ -28,7 +31,7 @@ from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
 from playlog.sources import tables as TB
-from playlog.sources.sinks import run_writes, write_table
+from playlog.sources.sinks import file_counts, run_writes, write_partitioned, write_table
 from playlog.streaming import refresh as SR
 
 
@@ -53,10 +56,14 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     return C.kept_plays(annotated_plays(spark, folder))
 
 
+def all_landed(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files, those of densely played seasons included."""
+    return TB.landing_files(spark, folder).unionByName(TB.season_files(spark, folder))
+
+
 def all_current_raw(spark: SparkSession, folder: str) -> DataFrame:
     """Each copy's newest delivery, densely played seasons that landed as files of their own included."""
-    landing = TB.landing_files(spark, folder).unionByName(TB.season_files(spark, folder))
-    return ST.current_lines(TB.raw_lines(spark, folder), landing)
+    return ST.current_lines(TB.raw_lines(spark, folder), all_landed(spark, folder))
 
 
 def all_seasons(spark: SparkSession, folder: str) -> DataFrame:
@@ -145,6 +152,15 @@ def page_store_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return D.page_store_agreement(pages, stored)
 
 
+def raw_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store every version of every line, by season and team, with the time it was valid."""
+    path = f"{job_folder(spark, 'raw_history')}/history"
+    deliveries = ST.stored_deliveries(TB.raw_lines(spark, folder)).unionByName(ST.landed_deliveries(all_landed(spark, folder)))
+    versions = H.line_versions(deliveries)
+    write_partitioned(versions, path, order=["seq", "valid_from"], files=file_counts(deliveries))
+    return spark.read.schema(versions.schema).parquet(path).select(*H.HISTORY_COLUMNS)
+
+
 def refetch_queue(spark: SparkSession, folder: str) -> DataFrame:
     return P.refetch_queue(TB.game_pages(spark, folder))
 
@@ -226,6 +242,29 @@ def reject_summary(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("stage", "season", "reason").agg(F.count(F.lit(1)).alias("rejects")))
 
 
+# --- the league's games -------------------------------------------------------------------------
+
+def league_game_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Store one log per game of the league, by season, from stored logs, landed files and fetched pages."""
+    extracted = parsed_pages(spark, folder).rows(TB.game_pages(spark, folder))
+    pages = stage(ST.newest_delivery(P.ingested_lines(extracted)), "page-lines")
+    stored = stage(all_current_raw(spark, folder), "stored-lines")
+    return L.store_league_log(spark, stored, pages, TB.franchises(spark, folder), job_folder(spark, "league_game_log"))
+
+
+def possession_log(spark: SparkSession, folder: str) -> DataFrame:
+    return L.possessions(league_game_log(spark, folder))
+
+
+def career_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Career points per player; scorers who are no listed player are stored beside, with season and points."""
+    directory = P.player_directory(TB.game_pages(spark, folder))
+    scored = stage(CR.scorer_points(league_game_log(spark, folder)), "scorer-points")
+    identified = stage(CR.identify_scorers(scored, directory), "identified-scorers")
+    write_table(CR.unmatched_scorers(identified), f"{job_folder(spark, 'career_scoring')}/unmatched")
+    return CR.career_scoring(identified)
+
+
 # --- the six reports ----------------------------------------------------------------------------
 
 def plays_report(spark: SparkSession, folder: str) -> DataFrame:
