@@ -1,16 +1,16 @@
 """Fetched web pages: game logs from play-by-play pages and game links from schedules.
 
-Each page is parsed once, on an executor, by ``mapInPandas``; everything after
+Each page is parsed once, on an executor, by a Python UDF; everything after
 that (choosing the fetch to keep, rejects, ids and urls, numbering) is native
-Spark.  The fetch to keep is chosen from one row per page, so however often a
+Spark.  Pages are large, and so are their tables: plain UDFs get a hundred of them at a
+time, while an Arrow batch would hold ten thousand.  The fetch to keep is chosen from one row per page, so however often a
 url was fetched, no task ever holds the rows of all its fetches.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,28 +38,26 @@ _EXTRACTED = T.StructType([
     *[T.StructField(name, T.StringType()) for name in LINE_FIELDS],
 ])
 
-_ANCHORS = T.StructType([
-    T.StructField("page_id", T.LongType()),
-    T.StructField("season", T.StringType()),
-    T.StructField("team", T.StringType()),
+_TABLE = T.StructType([_EXTRACTED["state"], T.StructField("rows", T.ArrayType(T.StructType(_EXTRACTED.fields[7:])))])
+
+_ANCHORS = T.ArrayType(T.StructType([
     T.StructField("anchor_no", T.IntegerType()),
     T.StructField("href", T.StringType()),
     T.StructField("blank", T.BooleanType()),
-])
+]))
+
+_PLAY_LINKS = T.ArrayType(T.StructType([T.StructField("href", T.StringType()), T.StructField("name", T.StringType())]))
+
+
+def _page_udf(read: Callable, returns: T.DataType) -> Callable:
+    """``read`` as a UDF; as it is marked non-deterministic, no filter on its result has pages parsed again."""
+    return F.udf(read, returns, useArrow=False).asNondeterministic()
 
 
-def _extract_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in _EXTRACTED.fields]
-    for batch in batches:
-        out = []
-        for page in batch.itertuples(index=False):
-            state, rows = html_tables.play_rows(page.html)
-            head = (page.page_id, page.season, page.team, page.url, page.fetched_at, page.fetch, state)
-            if rows:
-                out.extend(head + row for row in rows)
-            else:
-                out.append(head + (None,) * (1 + len(LINE_FIELDS)))
-        yield pd.DataFrame(out, columns=columns)
+_play_table = _page_udf(html_tables.play_rows, _TABLE)
+_table_state = _page_udf(html_tables.table_state, T.StringType())
+_table_anchors = _page_udf(html_tables.table_anchors, _ANCHORS)
+_play_links = _page_udf(html_tables.play_links, _PLAY_LINKS)
 
 
 def _usable_fetches(pages: DataFrame) -> DataFrame:
@@ -76,7 +74,14 @@ def extract_page_rows(pages: DataFrame) -> DataFrame:
     its ``state`` ('missing table' or 'empty table'); a page with rows gives one
     row per table row, with state 'rows'.
     """
-    return spread_for_python(_usable_fetches(pages), "page_id").mapInPandas(_extract_batches, _EXTRACTED)
+    return _parse(_usable_fetches(pages))
+
+
+def _parse(fetches: DataFrame) -> DataFrame:
+    fetch = _EXTRACTED.names[:6]
+    tables = spread_for_python(fetches, "page_id").select(*fetch, _play_table("html").alias("_table"))
+    rows = tables.select(*fetch, "_table.state", F.explode_outer("_table.rows").alias("_row"))
+    return rows.select(*fetch, "state", "_row.*")
 
 
 class ParsedPages:
@@ -104,20 +109,15 @@ class ParsedPages:
         new = small_side(asked.join(held, ["page_id", "fetch"], "left_anti").select("fetch").distinct())
         if not new.isEmpty():
             unread = _usable_fetches(pages).join(new, "fetch", "left_semi")
-            spread_for_python(unread, "page_id").mapInPandas(_extract_batches, _EXTRACTED).write.mode("append").parquet(self.path)
+            _parse(unread).write.mode("append").parquet(self.path)
         others = held.join(asked, ["page_id", "fetch"], "left_anti").select("fetch")
         return self._stored().join(small_side(others), "fetch", "left_anti").select(_EXTRACTED.names)
 
 
-def _state_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"page_id": batch["page_id"], "state": batch["html"].map(html_tables.table_state)})
-
-
 def scan_states(pages: DataFrame) -> DataFrame:
     """``(page_id, state)`` of every fetch with status 200 and a body; each page is read up to its table's first row."""
     fetched = spread_for_python(_usable_fetches(pages).select("page_id", "html"), "page_id")
-    return fetched.mapInPandas(_state_batches, "page_id long, state string")
+    return fetched.select("page_id", _table_state("html").alias("state"))
 
 
 def page_states(pages: DataFrame, extracted: DataFrame | None = None) -> DataFrame:
@@ -169,16 +169,6 @@ def refetch_queue(pages: DataFrame, extracted: DataFrame | None = None) -> DataF
                     F.col("_last.status").alias("last_status")))
 
 
-def _anchor_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    columns = [f.name for f in _ANCHORS.fields]
-    for batch in batches:
-        out = []
-        for page in batch.itertuples(index=False):
-            for anchor_no, href, blank in html_tables.table_anchors(page.html):
-                out.append((page.page_id, page.season, page.team, anchor_no, href, blank))
-        yield pd.DataFrame(out, columns=columns)
-
-
 def schedule_links(schedule_pages: DataFrame, base: str = DEFAULT_ARCHIVE_BASE) -> DataFrame:
     """Game links of each schedule page in document order, numbered per page from 1.
 
@@ -187,8 +177,8 @@ def schedule_links(schedule_pages: DataFrame, base: str = DEFAULT_ARCHIVE_BASE)
     with another status or no body gives none.  Repeated links stay.
     """
     fetched = schedule_pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull())
-    anchors = spread_for_python(fetched.select("page_id", "season", "team", "html"), "page_id").mapInPandas(
-        _anchor_batches, _ANCHORS)
+    pages = spread_for_python(fetched.select("page_id", "season", "team", "html"), "page_id")
+    anchors = pages.select("page_id", "season", "team", F.inline(_table_anchors("html")))
     links = anchors.where(F.col("href").startswith("/boxscores/") & F.col("href").endswith(".html")
                           & ~F.col("blank"))
     w = Window.partitionBy("page_id").orderBy("anchor_no")
@@ -218,15 +208,6 @@ def schedule_addresses(franchises: DataFrame, schedule_pages: DataFrame) -> Data
         F.coalesce("usable", F.lit(False)).alias("usable"))
 
 
-def _play_link_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        found = batch["html"].map(html_tables.play_links)
-        usable = batch[found.notna()].drop(columns="html")
-        links = found[found.notna()]
-        yield usable.assign(hrefs=links.map(lambda pairs: [href for href, _ in pairs]),
-                            names=links.map(lambda pairs: [name for _, name in pairs]))
-
-
 def player_directory(pages: DataFrame) -> DataFrame:
     """Players linked in play-by-play tables: every name an id was shown under, its games and first and last season.
 
@@ -235,14 +216,11 @@ def player_directory(pages: DataFrame) -> DataFrame:
     """
     fetched = pages.where((F.col("status") == OK_STATUS) & F.col("html").isNotNull()).select(
         "page_id", "season", "team", S.game_id_from_href("url").alias("game_id"), "fetched_at", "html")
-    links = spread_for_python(fetched, "page_id").mapInPandas(
-        _play_link_batches, "page_id long, season string, team string, game_id string, fetched_at timestamp_ntz, "
-                            "hrefs array<string>, names array<string>")
-    newest = links.groupBy("season", "team", "game_id").agg(
-        F.max_by(F.arrays_zip("hrefs", "names"), F.struct("fetched_at", "page_id")).alias("links"))
+    links = spread_for_python(fetched, "page_id").withColumn("links", _play_links("html")).drop("html").where("links is not null")
+    newest = links.groupBy("season", "team", "game_id").agg(F.max_by("links", F.struct("fetched_at", "page_id")).alias("links"))
     players = newest.select("season", "game_id", F.explode("links").alias("link")).where(
-        "startswith(link.hrefs, '/players/') and endswith(link.hrefs, '.html') and link.names <> ''")
-    games = players.groupBy(S.game_id_from_href("link.hrefs").alias("player_id"), F.col("link.names").alias("name"), "game_id").agg(
+        "startswith(link.href, '/players/') and endswith(link.href, '.html') and link.name <> ''")
+    games = players.groupBy(S.game_id_from_href("link.href").alias("player_id"), F.col("link.name").alias("name"), "game_id").agg(
         F.min("season").alias("first_season"), F.max("season").alias("last_season"))
     return games.groupBy("player_id", "name").agg(
         F.count("*").alias("games"), F.min("first_season").alias("first_season"), F.max("last_season").alias("last_season"))

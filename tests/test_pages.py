@@ -178,3 +178,40 @@ def test_often_fetched_url_keeps_one_fetch_and_ties_go_to_the_higher_page_id(spa
     assert len(lines) == len(LOG)
     assert {r.landed_at for r in lines} == {late}
     assert lines[3].b == "A. One makes 3-pt jump shot"
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_pages_reach_python_in_small_batches_however_many_there_are(spark):
+    # a made-up page; an Arrow batch would hold up to ten thousand of them and all their rows
+    pages = spark.createDataFrame([(1, "2024", "HOM", "https://hoops-archive.example/boxscores/pbp/202401010HOM.html",
+                                    dt.datetime(2024, 1, 2), 200, render_page(LOG))], PAGE_SCHEMA)
+    for df in (P.extract_page_rows(pages), P.scan_states(pages), P.schedule_links(pages), P.player_directory(pages)):
+        assert "BatchEvalPython" in _plan(df)
+        assert "MapInPandas" not in _plan(df) and "ArrowEvalPython" not in _plan(df)
+
+
+def test_a_filter_on_parsed_rows_does_not_parse_pages_again(spark):
+    pages = spark.createDataFrame([], PAGE_SCHEMA)
+    assert _plan(P.extract_page_rows(pages).where("state = 'rows' and b is not null")).count("BatchEvalPython") <= 1
+    assert _plan(P.scan_states(pages).where("state <> 'rows'")).count("BatchEvalPython") <= 1
+
+
+@pytest.mark.parametrize("inside, plain", [
+    ('<tr class="thead"><td colspan="2">x &amp; y</td><td>&nbsp;</td></tr>', True),
+    ('<tr><td class="bbr-play-tie">a</td><td><a href="/players/x.html">b</a> c</td></tr>', True),
+    ("<tr><td>1 < 2</td></tr>", False),
+    ("<tr><td title='a>b'>x</td></tr>", False),
+    ("<tr><td>x<!-- </td><td> --></td></tr>", False),
+    ("<tr><td><script>'<td>'</script></td></tr>", False),
+    ("<tr><td><table><tr><td>inner</td></tr></table></td></tr>", False),
+    ("<TR><TD>x</TD></TR>", False),
+])
+def test_a_plain_table_is_read_as_the_parser_reads_it(monkeypatch, inside, plain):
+    page = f'<p>before</p><table id="pbp" class="stats"><tr><td>1st Q</td></tr>{inside}</table><p>after</p>'
+    quick = html_tables.play_rows(page), html_tables.play_links(page)
+    assert (html_tables._read_plain_table(page, page.index("<table"), "pbp") is not None) == plain
+    monkeypatch.setattr(html_tables, "_read_plain_table", lambda *_: None)
+    assert quick == (html_tables.play_rows(page), html_tables.play_links(page))
