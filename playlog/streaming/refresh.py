@@ -106,7 +106,13 @@ def run_stream(stream: DataFrame, handler, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files under ``path``, oldest first, ``files_per_batch`` at a time."""
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(path))
+def file_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over the Parquet files under ``path``, oldest first, ``files_per_batch`` at a time.
+
+    With None, a batch takes all files that have arrived.  Every batch rewrites the team-seasons that
+    it touches, so a backlog taken in at once costs as much as its files, not that for each of them.
+    """
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)

@@ -65,3 +65,14 @@ def test_page_stream_equals_batch_ingest(spark, data_dir):
     streamed = jobs.stream_page_ingest(spark, path)
     batch = jobs.ingest_game_pages(spark, path)
     assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
+
+
+def test_a_backlog_of_files_is_taken_in_by_one_batch(spark, scratch):
+    # three made-up files that arrived before the stream started
+    for i in range(3):
+        spark.createDataFrame([(f"landing/2024/AAA/{i}.csv", "x\r\n")], "path string, body string").coalesce(1).write.mode(
+            "append").parquet(f"{scratch}/landing_files.parquet")
+    batches = []
+    SR.run_stream(jobs._table_stream(spark, scratch, "landing_files"),
+                  lambda batch, batch_id: batches.append(sorted(r.path for r in batch.collect())), f"{scratch}/checkpoint")
+    assert batches == [[f"landing/2024/AAA/{i}.csv" for i in range(3)]]
