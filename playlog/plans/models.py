@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playlog.schemas import COPY_KEY
+from playlog.session import stage
 
 HOLDOUT_BUCKETS = 5
 SHAPE_POINTS = [360 * i for i in range(1, 9)]
@@ -94,10 +95,11 @@ def final_margin_forecast(clean: DataFrame, finals: DataFrame) -> DataFrame:
     """Forecast of each copy's final margin from its half-time state.
 
     A linear model is fitted on finished games outside the held-out fifth; the
-    output holds the forecast and the actual margin of every copy.
+    output holds the forecast and the actual margin of every copy.  Fitting reads the states
+    several times, so they are staged: one row per copy instead of all its plays.
     """
-    states = halftime_states(clean).join(finals.select(*COPY_KEY, F.col("margin").alias("final_margin")),
-                                         COPY_KEY)
+    states = stage(halftime_states(clean).join(finals.select(*COPY_KEY, F.col("margin").alias("final_margin")),
+                                               COPY_KEY), "half-time-states")
     feats = (states.withColumn("x_margin", F.col("half_margin").cast("double"))
              .withColumn("x_total", (F.col("half_team_score") + F.col("half_opponent_score")).cast("double"))
              .withColumn("x_home", F.col("is_home").cast("double"))

@@ -110,3 +110,16 @@ def test_shape_clusters_cover_every_regulation_copy(clean):
     clusters = M.game_shape_clusters(clean, families=3)
     assert clusters.count() == M.margin_shapes(clean).count()
     assert {r.family for r in clusters.collect()} <= {0, 1, 2}
+
+
+def test_forecast_reads_one_stored_row_per_copy_instead_of_its_plays(spark):
+    # made-up plays: three per copy, the second one at half time
+    plays = spark.createDataFrame(
+        [("2024", "AAA", f"2024010{i}0AAA", seq, 1, elapsed, "Home", "Away", True, seq * i, seq, seq * i - seq)
+         for i in range(1, 9) for seq, elapsed in ((2, 100), (3, 1440), (4, 2880))],
+        "season string, team string, game_id string, seq int, period int, elapsed int, home_name string, away_name string, "
+        "is_home boolean, team_score int, opponent_score int, margin int")
+    forecast = M.final_margin_forecast(plays, G.final_scores(plays))
+    assert {(r.half_margin, r.final_margin) for r in forecast.collect()} == {(3 * i - 3, 4 * i - 4) for i in range(1, 9)}
+    plan = forecast._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan and "Aggregate" not in plan
