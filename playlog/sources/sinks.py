@@ -47,13 +47,15 @@ def cluster_for_write(df: DataFrame, game_col: str = "game_id", order: Sequence[
     """Spread rows over (season, team, hash of game modulo its files) and sort each task's rows.
 
     ``files`` is a ``file_counts`` table (computed from ``df`` when absent); it
-    is broadcast after a size check.
+    is broadcast after a size check.  The number of tasks is given, since Spark would
+    merge them by size: a small table can have thousands of files, and opening them is the work.
     """
     files = file_counts(df, game_col) if files is None else files
     keyed = df.join(small_side(files.select("season", "team", F.col("files").alias("_files"))),
                     PARTITION_COLUMNS, "left")
     bucket = F.pmod(F.xxhash64(F.col(game_col)), F.coalesce(F.col("_files"), F.lit(1)))
-    return (keyed.repartition(F.col("season"), F.col("team"), bucket)
+    tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (keyed.repartition(tasks, F.col("season"), F.col("team"), bucket)
             .sortWithinPartitions("season", "team", game_col, *order)
             .drop("_files"))
 

@@ -13,6 +13,7 @@ from playlog.schemas import DELIVERED_LINE_SCHEMA, LINE_FIELDS, RAW_LINE_SCHEMA
 from playlog.sources import html_tables
 from playlog.sources import pages as P
 from playlog.sources import store as ST
+from playlog.sources.sinks import cluster_for_write
 from playlog.streaming.refresh import StoreRefresher
 from test_worked_game import LINES
 
@@ -158,3 +159,11 @@ def test_repeated_banners_count_as_removed_lines(spark):
     rows = [("2024", "BET", "g1", seq, text, *[None] * 6) for seq, text in enumerate(["1st Q", "Time", "1st Q", "Time", "9:00.0"], 2)]
     [found] = C.removed_duplicates(spark.createDataFrame(rows, RAW_LINE_SCHEMA)).collect()
     assert (found.removed, found.play_lines) == (2, 1)
+
+
+def test_a_small_table_of_many_team_seasons_is_written_by_several_tasks(spark):
+    # made-up standings: one row, and so one file, per team-season
+    rows = spark.createDataFrame([(str(1950 + i), "AAA", i) for i in range(60)], "season string, team string, wins int")
+    spread = cluster_for_write(rows, game_col="team")
+    assert spread.rdd.getNumPartitions() > 1
+    assert sorted(r.wins for r in spread.collect()) == list(range(60))
