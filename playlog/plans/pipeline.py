@@ -27,7 +27,7 @@ from playlog.operators.dimension import small_side
 from playlog.plans import clean as C
 from playlog.plans import reports as R
 from playlog.schemas import CLEAN_COLUMNS, COPY_KEY, ELAPSED_TYPE
-from playlog.session import path_exists, stage
+from playlog.session import path_exists, spread_by, stage
 from playlog.sources import landing as landed
 from playlog.sources import pages as P
 from playlog.sources import store as ST
@@ -78,7 +78,7 @@ def store_clean(raw: DataFrame, franchises: DataFrame, root: str, touched: DataF
     ``touched`` names (season, team) pairs whose earlier results go even if no new ones come.
     The annotated plays are staged, so that plays and rejects come from one cleaning pass.
     """
-    annotated = stage(C.annotate_plays(raw, franchises), "annotated-plays")
+    annotated = stage(C.annotate_plays(spread_by(raw, COPY_KEY), franchises), "annotated-plays")
     files = file_counts(annotated)
     run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"], files=files, touched=touched),
                 lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean", files=files, touched=touched)])

@@ -27,6 +27,7 @@ from playlog.operators.dimension import small_side
 from playlog.operators.ordered import first_per_key, last_per_key, row_before_first_match
 from playlog.schemas import (COPY_KEY, MARGIN_SERIES_COLUMNS, PLAYS_REPORT_COLUMNS,
                              QUARTER_MARGIN_COLUMNS, SCORE_TIMELINE_COLUMNS)
+from playlog.session import spread_by
 
 START_CLOCK = "12:00.0"
 END_CLOCK = "0:00.0"
@@ -119,7 +120,7 @@ TIMELINE_BRANCHES = ["_is_last", "_is_first_score"]
 
 def flag_plays(clean: DataFrame) -> DataFrame:
     """All plays in game-time order with their notes and the flags of every report."""
-    return _flags(game_time_order(with_notes(clean)))
+    return _flags(game_time_order(with_notes(spread_by(clean, COPY_KEY))))
 
 
 def _flagged(plays: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 import datetime as dt
 import glob
 import os
+from decimal import Decimal
 
 import pytest
 
 from playlog.plans import clean as C
 from playlog.plans import models as M
 from playlog.plans import pipeline as PL
+from playlog.plans import reports as R
 from playlog.schemas import DELIVERED_LINE_SCHEMA, LINE_FIELDS, RAW_LINE_SCHEMA
 from playlog.sources import html_tables
 from playlog.sources import pages as P
@@ -167,3 +169,11 @@ def test_a_small_table_of_many_team_seasons_is_written_by_several_tasks(spark):
     spread = cluster_for_write(rows, game_col="team")
     assert spread.rdd.getNumPartitions() > 1
     assert sorted(r.wins for r in spread.collect()) == list(range(60))
+
+
+def test_plays_are_flagged_by_more_tasks_than_their_size_asks_for(spark):
+    # made-up plays: one per copy
+    rows = [("2024", "AAA", f"game{i}", 2, "12:00.0", None, "0-0", None, None, "Away", "Home", True, 1, 0, 0, 0, Decimal(0)) for i in range(60)]
+    flagged = R.flag_plays(spark.createDataFrame(rows, PL.CLEAN_SCHEMA))
+    assert flagged.rdd.getNumPartitions() > 1
+    assert flagged.where("_is_start and _is_last and pos = 1").count() == 60
