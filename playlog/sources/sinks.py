@@ -90,11 +90,13 @@ def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
     ``files`` may pass a ``file_counts`` table shared by several writes of the same games.
     ``touched`` names (season, team) pairs whose earlier rows go even if no new ones come;
     ``filled`` may pass the pairs that ``df`` has rows for, if they are cheaper to find elsewhere.
+    A new table has no earlier rows to look for.
     """
+    replaces = touched is not None and path_exists(df.sparkSession, path)
     writer = (cluster_for_write(df, game_col, order, files).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS))
     _write(writer, path, fmt)
-    if touched is not None:
+    if replaces:
         filled = df if filled is None else filled
         emptied = touched.select(*PARTITION_COLUMNS).join(filled.select(*PARTITION_COLUMNS).distinct(), PARTITION_COLUMNS, "left_anti")
         clear_partitions(df, path, emptied, fmt)
