@@ -47,6 +47,7 @@ class StoreRefresher:
         self.standings = standings
         self.raw = ST.RawStore(spark, f"{self.root}/raw")
         self.ledger = ST.ArrivalLedger(spark, f"{self.root}/ledger")
+        self._waiting: DataFrame | None = None
 
     def seed(self, raw_lines: DataFrame) -> None:
         """Load the stored raw lines before the stream starts.
@@ -54,8 +55,23 @@ class StoreRefresher:
         Every start does so: it completes what a stopped run left undone and takes in lines
         added since.  Copies that the ledger holds are only counted, not loaded again.
         """
-        lines = raw_lines.select(*ST.DELIVERY_COLUMNS)
-        self.refresh(lines.withColumn(PRECEDENCE, ST.stored_precedence()))
+        self.refresh(self._seed_deliveries(raw_lines))
+
+    @staticmethod
+    def _seed_deliveries(raw_lines: DataFrame) -> DataFrame:
+        return raw_lines.select(*ST.DELIVERY_COLUMNS).withColumn(PRECEDENCE, ST.stored_precedence())
+
+    def follow(self, stream: DataFrame, raw_lines: DataFrame, checkpoint: str) -> None:
+        """Take in stored raw lines and every available micro-batch of landed files.
+
+        The stored lines go in with the first batch, so a team-season that both touch is
+        rebuilt once.  Without a new batch they are taken in alone, as by ``seed``.
+        """
+        self._waiting = self._seed_deliveries(raw_lines)
+        run_stream(stream, self.landing_batch, checkpoint)
+        if self._waiting is not None:
+            self.refresh(self._waiting)
+            self._waiting = None
 
     def refresh(self, deliveries: DataFrame) -> None:
         """Take in what is new in ``deliveries`` and rebuild the team-seasons that it touches."""
@@ -63,7 +79,7 @@ class StoreRefresher:
         if news.isEmpty():
             return
         fresh = deliveries.join(small_side(news.select(*COPY_KEY)), COPY_KEY, "left_semi")
-        touched = small_side(self.raw.upsert(fresh))
+        touched = small_side(stage(self.raw.upsert(fresh), "touched"))
         current = self.raw.read().join(touched, ["season", "team"], "left_semi")
         PL.store_clean(current, self.franchises, self.root, touched)
         clean = PL.read_clean(self.spark, self.root).join(touched, ["season", "team"], "left_semi")
@@ -89,7 +105,11 @@ class StoreRefresher:
     def landing_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of landed files."""
         write_table(landed.incomplete_files(batch), f"{self.root}/rejects/file/batch_id={batch_id}")
-        self.refresh(ST.landed_deliveries(batch))
+        deliveries = ST.landed_deliveries(batch)
+        if self._waiting is not None:
+            deliveries = deliveries.unionByName(self._waiting)
+        self.refresh(deliveries)
+        self._waiting = None
 
     def page_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of fetched game pages."""

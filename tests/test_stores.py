@@ -14,9 +14,10 @@ from playlog.plans import reports as R
 from playlog.schemas import DELIVERED_LINE_SCHEMA, LINE_FIELDS, RAW_LINE_SCHEMA
 from playlog.sources import html_tables
 from playlog.sources import pages as P
+from playlog.sources import sinks
 from playlog.sources import store as ST
 from playlog.sources.sinks import cluster_for_write
-from playlog.streaming.refresh import StoreRefresher
+from playlog.streaming.refresh import StoreRefresher, file_stream
 from test_worked_game import LINES
 
 DAY = dt.datetime(2024, 1, 2)
@@ -125,6 +126,28 @@ def test_a_stopped_refresh_is_done_again(spark, franchises, scratch, monkeypatch
     assert len(csv_rows(f"{scratch}/reports/plays_report")) == 20
 
 
+def test_a_stream_takes_in_stored_lines_with_its_first_batch(spark, franchises, scratch, monkeypatch):
+    """A team-season with stored and landed games is cleaned once, and nothing is looked for in a new store."""
+    body = "".join(line + "\r\n" for line in ["A,B,C,D,E,F,Event", *(line for _, line in LINES)])
+    files = spark.createDataFrame([("landing/2024/BET/g2.csv", DAY, body)], "path string, landed_at timestamp_ntz, body string")
+    files.write.parquet(f"{scratch}/landing")
+    stored = lines_of(spark, delivery("BET", "g1"), delivery("ALP", "g1"))
+    cleanings, clearings = [], []
+    store_clean, clear = PL.store_clean, sinks.clear_partitions
+    monkeypatch.setattr(PL, "store_clean", lambda *args: cleanings.append(1) or store_clean(*args))
+    monkeypatch.setattr(sinks, "clear_partitions", lambda *args: clearings.append(1) or clear(*args))
+
+    def follow(lines):
+        refresher = StoreRefresher(spark, f"{scratch}/store", franchises)
+        refresher.follow(file_stream(spark, f"{scratch}/landing", files.schema), lines, f"{scratch}/progress")
+        return {(r.team, r.game_id) for r in PL.read_clean(spark, f"{scratch}/store").collect()}
+
+    assert follow(stored) == {("BET", "g1"), ("BET", "g2"), ("ALP", "g1")}
+    assert (len(cleanings), len(clearings)) == (1, 0)
+    # no new file, but a line added to the stored ones
+    assert follow(lines_of(spark, delivery("ALP", "g3"))) == {("BET", "g1"), ("BET", "g2"), ("ALP", "g1"), ("ALP", "g3")}
+
+
 def test_pages_are_parsed_once(spark, scratch):
     parsed = P.ParsedPages(spark, f"{scratch}/pages")
     pages = [page(1, "g1"), page(2, "g2"), page(2, "g3")]
