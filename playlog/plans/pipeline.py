@@ -18,6 +18,8 @@ overwrite), so a rerun over the same input leaves the stored data unchanged.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -79,9 +81,26 @@ def store_clean(raw: DataFrame, franchises: DataFrame, root: str, touched: DataF
     The annotated plays are staged, so that plays and rejects come from one cleaning pass.
     """
     annotated = stage(C.annotate_plays(spread_by(raw, COPY_KEY), franchises), "annotated-plays")
-    files = file_counts(annotated)
-    run_writes([lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"], files=files, touched=touched),
-                lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean", files=files, touched=touched)])
+    run_writes(_clean_writes(annotated, root, file_counts(annotated), touched))
+
+
+def _clean_writes(annotated: DataFrame, root: str, files: DataFrame, touched: DataFrame | None) -> list[Callable[[], None]]:
+    return [lambda: write_partitioned(C.kept_plays(annotated), f"{root}/clean", order=["seq"], files=files, touched=touched),
+            lambda: write_partitioned(C.rejected_copies(annotated), f"{root}/rejects/clean", files=files, touched=touched)]
+
+
+def store_clean_and_reports(raw: DataFrame, franchises: DataFrame, root: str, touched: DataFrame | None = None) -> DataFrame:
+    """``store_clean``, and the six reports of the same plays under ``reports``; returns the kept plays, flagged.
+
+    Cleaning and flagging are windows over one shuffle by copy, and all writes read what it staged.
+    """
+    annotated = C.annotate_plays(spread_by(raw, COPY_KEY), franchises)
+    plays = stage(R.flag_spread_plays(annotated), "flagged-plays")
+    files = file_counts(plays)
+    kept = plays.where("reason is null").drop("reason")
+    _, reports = _report_writes(kept, franchises, f"{root}/reports", files, touched)
+    run_writes(_clean_writes(plays, root, files, touched) + reports)
+    return kept
 
 
 def report_frames(clean: DataFrame, franchises: DataFrame) -> dict[str, DataFrame]:
@@ -104,7 +123,14 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str,
     Each file holds whole copies sorted by pos, so reading a file back gives the rows in order.
     """
     plays = stage(R.flag_plays(clean), "flagged-plays")
-    files = file_counts(plays)
+    frames, writes = _report_writes(plays, franchises, out, file_counts(plays), touched)
+    run_writes(writes)
+    return list(frames.items())
+
+
+def _report_writes(plays: DataFrame, franchises: DataFrame, out: str, files: DataFrame,
+                   touched: DataFrame | None) -> tuple[dict[str, DataFrame], list[Callable[[], None]]]:
+    """The six reports of staged, flagged plays, and what writes them."""
     frames = report_frames(plays, franchises)
     marks = {"plays_report": [], "score_timeline": R.TIMELINE_BRANCHES, "quarter_checkpoints": R.QUARTER_BRANCHES,
              "midquarter_checkpoints": R.MIDQUARTER_BRANCHES, "margin_series": R.MIDQUARTER_BRANCHES}
@@ -115,8 +141,7 @@ def write_reports(clean: DataFrame, franchises: DataFrame, out: str,
         return lambda: write_partitioned(frame, f"{out}/{name}", game_col="id", order=order, fmt="csv",
                                          files=files, touched=touched, filled=filled)
 
-    run_writes([writer(name, frame) for name, frame in frames.items()])
-    return list(frames.items())
+    return frames, [writer(name, frame) for name, frame in frames.items()]
 
 
 def export_reports(spark: SparkSession, clean: DataFrame, franchises: DataFrame, out: str,
@@ -163,16 +188,13 @@ def season_reports(spark: SparkSession, game_pages: DataFrame, raw_lines: DataFr
     margin series of every kept copy.
     """
     extracted = (parsed or P.ParsedPages(spark, f"{root}/pages")).rows(game_pages)
-    deliveries = (ST.landed_deliveries(landing_files).unionByName(ST.stored_deliveries(raw_lines))
+    deliveries = (ST.landed_deliveries(landing_files).unionByName(ST.repeated_deliveries(raw_lines))
                   .unionByName(P.ingested_lines(extracted)))
     run_writes([lambda: write_table(P.page_rejects(game_pages, extracted), f"{root}/rejects/page"),
                 lambda: write_table(landed.incomplete_files(landing_files), f"{root}/rejects/file"),
                 lambda: ST.RawStore(spark, f"{root}/raw").upsert(deliveries)])
     current = ST.RawStore(spark, f"{root}/raw").read()
-    store_clean(current, franchises, root)
-    clean = read_clean(spark, root)
-    write_reports(clean, franchises, f"{root}/reports")
-    return R.margin_series(clean)
+    return R.margin_series(store_clean_and_reports(current, franchises, root))
 
 
 def resume_team_seasons(spark: SparkSession, scheduled: DataFrame, stored_lines: DataFrame, game_pages: DataFrame,

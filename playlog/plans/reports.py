@@ -120,7 +120,12 @@ TIMELINE_BRANCHES = ["_is_last", "_is_first_score"]
 
 def flag_plays(clean: DataFrame) -> DataFrame:
     """All plays in game-time order with their notes and the flags of every report."""
-    return _flags(game_time_order(with_notes(spread_by(clean, COPY_KEY))))
+    return flag_spread_plays(spread_by(clean, COPY_KEY))
+
+
+def flag_spread_plays(plays: DataFrame) -> DataFrame:
+    """``flag_plays`` for plays that are spread by copy already, as cleaning leaves them."""
+    return _flags(game_time_order(with_notes(plays)))
 
 
 def _flagged(plays: DataFrame) -> DataFrame:
@@ -131,29 +136,26 @@ def _flags(plays: DataFrame) -> DataFrame:
     """Per play: is it a period start, the game end, a mid-period sample, last, first of its score."""
     copy = Window.partitionBy(*COPY_KEY)
     by_period = Window.partitionBy(*COPY_KEY, "period")
-    at_start = F.col("clock") == START_CLOCK
-    at_end = F.col("clock") == END_CLOCK
-    first_start = F.min(F.when(at_start, F.col("seq"))).over(by_period)
-    first_end = F.min(F.when(at_end, F.col("seq"))).over(by_period)
-    flagged = (plays
-               .withColumn("_is_start", F.coalesce(F.col("seq") == first_start, F.lit(False)))
-               .withColumn("_is_period_end", F.coalesce(F.col("seq") == first_end, F.lit(False))))
-    last_end = F.max(F.when(F.col("_is_period_end"), F.struct("elapsed", "seq"))).over(copy)
-    flagged = flagged.withColumn(
-        "_is_game_end", F.coalesce(F.struct("elapsed", "seq") == last_end, F.lit(False)))
-    text_order = Window.partitionBy(*COPY_KEY, "period").orderBy(F.col("clock").desc(), "seq")
-    pos = F.row_number().over(text_order)
-    flagged = (flagged.withColumn("_tpos", pos)
-               .withColumn("_tn", F.count(F.lit(1)).over(by_period))
-               .withColumn("_t", F.min(F.when(F.col("clock").startswith(MID_PERIOD_PREFIX),
-                                              F.col("_tpos"))).over(by_period)))
+    text_order = by_period.orderBy(F.col("clock").desc(), "seq")
+    latest = F.struct("elapsed", "seq")
+    # In this order the windows by period share one sort, and so do those by copy.
+    flagged = plays.withColumn("_last", F.max(latest).over(copy)).withColumn("_tpos", F.row_number().over(text_order))
+    flagged = flagged.withColumns({
+        "_first_start": F.min(F.when(F.col("clock") == START_CLOCK, F.col("seq"))).over(by_period),
+        "_first_end": F.min(F.when(F.col("clock") == END_CLOCK, F.col("seq"))).over(by_period),
+        "_tn": F.count(F.lit(1)).over(by_period),
+        "_t": F.min(F.when(F.col("clock").startswith(MID_PERIOD_PREFIX), F.col("_tpos"))).over(by_period)})
     target = F.when(F.col("_t") == 1, F.col("_tn")).otherwise(F.col("_t") - 1)
-    flagged = flagged.withColumn("_is_mid", F.coalesce(F.col("_tpos") == target, F.lit(False)))
-    last = F.max(F.struct("elapsed", "seq")).over(copy)
-    first_of_score = F.min(F.struct("elapsed", "seq")).over(Window.partitionBy(*COPY_KEY, "score"))
-    return (flagged.withColumn("_is_last", F.struct("elapsed", "seq") == last)
-            .withColumn("_is_first_score", F.struct("elapsed", "seq") == first_of_score)
-            .drop("_tpos", "_tn", "_t"))
+    flagged = flagged.withColumns({
+        "_is_start": F.coalesce(F.col("seq") == F.col("_first_start"), F.lit(False)),
+        "_is_period_end": F.coalesce(F.col("seq") == F.col("_first_end"), F.lit(False)),
+        "_is_mid": F.coalesce(F.col("_tpos") == target, F.lit(False)),
+        "_is_last": latest == F.col("_last")})
+    last_end = F.max(F.when(F.col("_is_period_end"), latest)).over(copy)
+    first_of_score = F.min(latest).over(Window.partitionBy(*COPY_KEY, "score"))
+    return (flagged.withColumn("_is_game_end", F.coalesce(latest == last_end, F.lit(False)))
+            .withColumn("_is_first_score", latest == first_of_score)
+            .drop("_last", "_tpos", "_tn", "_t", "_first_start", "_first_end"))
 
 
 def _distinct_content(picked: DataFrame) -> DataFrame:

@@ -144,13 +144,14 @@ def ingested_lines(extracted: DataFrame) -> DataFrame:
     A fetch is usable when it has status 200 and a non-empty play-by-play table.
     The fetch to keep is chosen from one row per page with aggregations that
     combine on the map side, so a url fetched very many times never gathers
-    all its rows in one task; then only the chosen pages' rows are kept.
+    all its rows in one task; then only the chosen pages' rows are kept.  The
+    choice is staged, so reading the lines again does not repeat it.
     """
     usable = extracted.where(F.col("state") == html_tables.TABLE_ROWS)
     fetches = usable.select(*PAGE_KEY, "fetched_at", "page_id").distinct()
     chosen = (fetches.groupBy(*PAGE_KEY).agg(F.max(F.struct("fetched_at", "page_id")).alias("_newest"))
               .select(F.col("_newest.page_id").alias("page_id")))
-    rows = usable.join(small_side(chosen), "page_id", "left_semi")
+    rows = usable.join(small_side(stage(chosen, "chosen-pages")), "page_id", "left_semi")
     return rows.select("season", "team", S.game_id_from_href("url").alias("game_id"), "seq",
                        *LINE_FIELDS, F.col("fetched_at").alias("landed_at"),
                        F.array(F.lit(0).cast("long"), F.col("page_id")).alias(PRECEDENCE))

@@ -43,21 +43,24 @@ def file_counts(df: DataFrame, game_col: str = "game_id", games_per_file: int =
 
 
 def cluster_for_write(df: DataFrame, game_col: str = "game_id", order: Sequence[str] = (),
-                      files: DataFrame | None = None) -> DataFrame:
+                      files: DataFrame | None = None, once: Sequence[str] = ()) -> DataFrame:
     """Spread rows over (season, team, hash of game modulo its files) and sort each task's rows.
 
     ``files`` is a ``file_counts`` table (computed from ``df`` when absent); it
     is broadcast after a size check.  The number of tasks is given, since Spark would
     merge them by size: a small table can have thousands of files, and opening them is the work.
+    Of rows of one game that are equal in the columns ``once``, one is kept; this takes no further shuffle.
     """
     files = file_counts(df, game_col) if files is None else files
     keyed = df.join(small_side(files.select("season", "team", F.col("files").alias("_files"))),
                     PARTITION_COLUMNS, "left")
     bucket = F.pmod(F.xxhash64(F.col(game_col)), F.coalesce(F.col("_files"), F.lit(1)))
     tasks = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (keyed.repartition(tasks, F.col("season"), F.col("team"), bucket)
-            .sortWithinPartitions("season", "team", game_col, *order)
-            .drop("_files"))
+    spread = keyed.withColumn("_bucket", bucket).drop("_files").repartition(tasks, *PARTITION_COLUMNS, "_bucket")
+    game = [*PARTITION_COLUMNS, "_bucket", game_col]
+    if once:
+        spread = spread.dropDuplicates([*game, *once])
+    return spread.sortWithinPartitions(*game, *order).drop("_bucket")
 
 
 def clear_partitions(df: DataFrame, path: str, pairs: DataFrame, fmt: str = "parquet") -> None:
@@ -84,16 +87,16 @@ def _write(writer: DataFrameWriter, path: str, fmt: str) -> None:
 def write_partitioned(df: DataFrame, path: str, game_col: str = "game_id",
                       order: Sequence[str] = (), fmt: str = "parquet",
                       files: DataFrame | None = None, touched: DataFrame | None = None,
-                      filled: DataFrame | None = None) -> None:
+                      filled: DataFrame | None = None, once: Sequence[str] = ()) -> None:
     """Write ``df`` under ``path`` partitioned by season and team; only its team-seasons are replaced.
 
     ``files`` may pass a ``file_counts`` table shared by several writes of the same games.
     ``touched`` names (season, team) pairs whose earlier rows go even if no new ones come;
     ``filled`` may pass the pairs that ``df`` has rows for, if they are cheaper to find elsewhere.
-    A new table has no earlier rows to look for.
+    A new table has no earlier rows to look for.  Of rows of one game equal in ``once``, one is written.
     """
     replaces = touched is not None and path_exists(df.sparkSession, path)
-    writer = (cluster_for_write(df, game_col, order, files).write.mode("overwrite")
+    writer = (cluster_for_write(df, game_col, order, files, once).write.mode("overwrite")
               .option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS))
     _write(writer, path, fmt)
     if replaces:

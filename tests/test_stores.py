@@ -200,3 +200,19 @@ def test_plays_are_flagged_by_more_tasks_than_their_size_asks_for(spark):
     flagged = R.flag_plays(spark.createDataFrame(rows, PL.CLEAN_SCHEMA))
     assert flagged.rdd.getNumPartitions() > 1
     assert flagged.where("_is_start and _is_last and pos = 1").count() == 60
+
+
+def test_repeated_lines_are_written_once_without_another_shuffle(spark):
+    lines = lines_of(spark, delivery("BET", "g1"), delivery("BET", "g1"))
+    spread = cluster_for_write(lines, order=["seq"], once=["seq"])
+    assert spread._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert [r.seq for r in spread.collect()] == [seq for seq, _ in LINES]
+
+
+def test_reports_of_a_whole_flow_use_the_plays_that_cleaning_staged(spark, franchises, scratch, monkeypatch):
+    monkeypatch.setattr(PL, "read_clean", lambda *args: 1 / 0)
+    landing = spark.createDataFrame([], "path string, landed_at timestamp_ntz, body string")
+    lines = lines_of(spark, delivery("BET", "202401010BET"), delivery("BET", "202401010BET"))
+    found = PL.season_reports(spark, spark.createDataFrame([page(1, "202401030BET")], PAGES), lines, landing, franchises, scratch)
+    assert {tuple(r)[1:] for r in found.collect()} == {("BET", "202401010BET", "Alpha", SERIES), ("BET", "202401030BET", "Alpha", SERIES)}
+    assert spark.read.parquet(f"{scratch}/raw").count() == 2 * len(LINES)
