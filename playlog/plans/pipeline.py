@@ -223,14 +223,12 @@ def resume_team_seasons(spark: SparkSession, scheduled: DataFrame, stored_lines:
     taken.upsert(P.ingested_lines(extracted))
 
     from_pages = taken.read().join(without_log, COPY_KEY, "left_semi")
-    store_clean(stored.unionByName(from_pages), franchises, root, touched)
+    kept = store_clean_and_reports(stored.unionByName(from_pages), franchises, root, touched)
     fetched = pages.select(*COPY_KEY, F.lit("no usable page").alias("reason")).distinct()
     missing = without_log.join(from_pages, COPY_KEY, "left_anti").join(fetched, COPY_KEY, "left").na.fill("never fetched", ["reason"])
     write_partitioned(missing, f"{root}/rejects/missing", touched=touched)
-    clean = read_clean(spark, root).join(small_side(touched), team_season, "left_semi")
-    write_reports(clean, franchises, f"{root}/reports", touched)
 
     source = stored.select(*COPY_KEY, F.lit("store").alias("source")).distinct().unionByName(
         from_pages.select(*COPY_KEY, F.lit("page").alias("source")).distinct())
-    plays = clean.groupBy(*COPY_KEY).agg(F.count("*").alias("plays"))
+    plays = kept.groupBy(*COPY_KEY).agg(F.count("*").alias("plays"))
     return wanted.join(source, COPY_KEY, "left").join(plays, COPY_KEY, "left").na.fill({"source": "missing", "plays": 0})

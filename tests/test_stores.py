@@ -216,3 +216,10 @@ def test_reports_of_a_whole_flow_use_the_plays_that_cleaning_staged(spark, franc
     found = PL.season_reports(spark, spark.createDataFrame([page(1, "202401030BET")], PAGES), lines, landing, franchises, scratch)
     assert {tuple(r)[1:] for r in found.collect()} == {("BET", "202401010BET", "Alpha", SERIES), ("BET", "202401030BET", "Alpha", SERIES)}
     assert spark.read.parquet(f"{scratch}/raw").count() == 2 * len(LINES)
+
+
+def test_resumed_reports_use_the_plays_that_cleaning_staged(spark, franchises, scratch, monkeypatch):
+    monkeypatch.setattr(PL, "read_clean", lambda *args: 1 / 0)
+    scheduled = spark.createDataFrame([("2024", "BET", "g1"), ("2024", "BET", "g2")], "season string, team string, game_id string")
+    found = PL.resume_team_seasons(spark, scheduled, lines_of(spark, delivery("BET", "g1")), spark.createDataFrame([page(1, "g2")], PAGES), franchises, scratch)
+    assert {(r.game_id, r.source, r.plays) for r in found.collect()} == {("g1", "store", 20), ("g2", "page", 20)}
